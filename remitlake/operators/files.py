@@ -12,6 +12,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from remitlake.functions.parsing import canonical_uuid, strict_int, strict_long, wall_clock
 from remitlake.operators.payloads import TEXT_LIMITS
@@ -184,7 +185,7 @@ def reconcile_feeds(current_tx: DataFrame, valid_file_lines: DataFrame) -> DataF
     )
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def normalise_country(spelling: pd.Series) -> pd.Series:
     """NFC form, surrounding white space removed, full Unicode lower case."""
     return spelling.map(lambda s: None if s is None else unicodedata.normalize("NFC", s).strip().lower())

@@ -109,3 +109,52 @@ def metrics_cube(tx: DataFrame) -> DataFrame:
         )
         .select(*dims, "grouping_id", "operations", "amount_total", "senders")
     )
+
+
+# Reference SQL (DuckDB dialect) stating what the mart queries return, over
+# views named after the tables.  Tests compare the DataFrame results with it.
+
+GLOBAL_METRICS_SQL = """
+SELECT CAST(t.transaction_dt AS DATE) AS date_update,
+       t.currency_code AS currency_from,
+       CAST(sum(t.amount) AS BIGINT) AS amount_total,
+       count(*) AS cnt_transactions,
+       CAST(count(*) AS DOUBLE) / count(DISTINCT t.account_number_from) AS avg_transactions_per_account,
+       count(DISTINCT t.account_number_from) AS cnt_accounts_make_transactions
+FROM staged_transactions t
+WHERE EXISTS (SELECT 1 FROM staged_rates r
+              WHERE r.currency_code = t.currency_code
+                AND CAST(r.date_update AS DATE) = CAST(t.transaction_dt AS DATE))
+GROUP BY 1, 2
+"""
+
+GLOBAL_METRICS_FANOUT_SQL = """
+SELECT CAST(t.transaction_dt AS DATE) AS date_update,
+       t.currency_code AS currency_from,
+       CAST(sum(t.amount) * count(DISTINCT t.account_number_from) AS BIGINT) AS amount_total,
+       count(*) AS cnt_transactions,
+       CAST(count(*) AS DOUBLE) / count(DISTINCT t.account_number_from) AS avg_transactions_per_account,
+       count(DISTINCT t.account_number_from) AS cnt_accounts_make_transactions
+FROM staged_transactions t
+WHERE EXISTS (SELECT 1 FROM staged_rates r
+              WHERE r.currency_code = t.currency_code
+                AND CAST(r.date_update AS DATE) = CAST(t.transaction_dt AS DATE))
+GROUP BY 1, 2
+"""
+
+ACCOUNT_DAILY_COUNTS_SQL = """
+SELECT account_number_from, CAST(transaction_dt AS DATE) AS day, currency_code,
+       count(*) AS transactions_per_account
+FROM staged_transactions
+GROUP BY 1, 2, 3
+"""
+
+CURRENCY_DAYS_WITHOUT_RATES_SQL = """
+SELECT CAST(t.transaction_dt AS DATE) AS day, t.currency_code,
+       count(*) AS operations, CAST(sum(t.amount) AS BIGINT) AS amount_total
+FROM staged_transactions t
+WHERE NOT EXISTS (SELECT 1 FROM staged_rates r
+                  WHERE r.currency_code = t.currency_code
+                    AND CAST(r.date_update AS DATE) = CAST(t.transaction_dt AS DATE))
+GROUP BY 1, 2
+"""

@@ -20,7 +20,7 @@ from remitlake.schemas import ENVELOPE
 from remitlake.session import configure, new_work_dir
 from remitlake.sources.landing import append_landing, read_landing
 from remitlake.sources.sinks import write_quarantine
-from remitlake.sources.tables import Tables, table_path
+from remitlake.sources.tables import Tables, table_glob
 from remitlake.streaming import jobs as streaming
 
 
@@ -420,7 +420,7 @@ def ingest_topic_stream(spark: SparkSession, folder: str) -> DataFrame:
     root = new_work_dir(spark, "ingest-stream")
     landing = f"{root}/landing"
     append_landing(spark, landing, t.landed_messages)
-    stream = streaming.log_stream(spark, table_path(folder, "topic_records"))
+    stream = streaming.log_stream(spark, table_glob(folder, "topic_records"))
     streaming.ingest_stream(spark, stream, landing, f"{root}/quarantine", f"{root}/checkpoint")
     return read_landing(spark, landing)
 
@@ -499,7 +499,7 @@ def stream_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine of unlandable log records, written by a stream."""
     root = new_work_dir(spark, "stream-quarantine")
     configure(spark)
-    stream = streaming.log_stream(spark, table_path(folder, "topic_records"))
+    stream = streaming.log_stream(spark, table_glob(folder, "topic_records"))
     streaming.quarantine_stream(spark, stream, f"{root}/quarantine", f"{root}/checkpoint")
     return spark.read.parquet(f"{root}/quarantine")
 
@@ -509,7 +509,7 @@ def stream_operation_state(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
     wh = Warehouse(spark, new_work_dir(spark, "stream-state"))
     wh.transactions.create(t.staged_transactions)
-    stream = streaming.log_stream(spark, table_path(folder, "topic_records"))
+    stream = streaming.log_stream(spark, table_glob(folder, "topic_records"))
     streaming.operation_state_stream(spark, stream, wh, f"{wh.root}/checkpoint")
     return wh.transactions.read().drop("day")
 
@@ -523,7 +523,7 @@ def stream_mart_refresh(spark: SparkSession, folder: str) -> DataFrame:
     # Landed messages not staged yet are loaded first, as the batch chain does.
     tx_days, rate_days = wh.load_all(read_landing(spark, landing))
     wh.refresh_mart(tx_days, rate_days)
-    stream = streaming.log_stream(spark, table_path(folder, "topic_records"))
+    stream = streaming.log_stream(spark, table_glob(folder, "topic_records"))
     streaming.mart_refresh_stream(spark, stream, wh, landing, f"{wh.root}/checkpoint")
     return wh.mart_rows()
 
@@ -532,7 +532,7 @@ def stream_hourly_turnover(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly completed operations and native amount per currency, from a stream."""
     root = new_work_dir(spark, "stream-hourly")
     configure(spark)
-    stream = streaming.log_stream(spark, table_path(folder, "topic_records"))
+    stream = streaming.log_stream(spark, table_glob(folder, "topic_records"))
     hourly = streaming.hourly_turnover_stream(spark, stream, root, f"{root}/checkpoint")
     return hourly.read().drop("day")
 
@@ -541,7 +541,7 @@ def stream_sender_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Activity sessions per sending account from the log's queued messages."""
     root = new_work_dir(spark, "stream-sessions")
     configure(spark)
-    stream = streaming.log_stream(spark, table_path(folder, "topic_records"))
+    stream = streaming.log_stream(spark, table_glob(folder, "topic_records"))
     events = streaming.queued_events_stream(spark, stream, root, f"{root}/checkpoint")
     return sessions.sessions(events.read(), "account_number_from", "transaction_dt")
 
@@ -550,6 +550,6 @@ def dedup_stream_watermark(spark: SparkSession, folder: str) -> DataFrame:
     """Streaming dedup by message id with a five-minute lateness allowance."""
     root = new_work_dir(spark, "stream-dedup")
     configure(spark)
-    stream = streaming.log_stream(spark, table_path(folder, "topic_records"))
+    stream = streaming.log_stream(spark, table_glob(folder, "topic_records"))
     streaming.write_stream_to_folder(streaming.dedup_with_watermark(stream), f"{root}/out", f"{root}/checkpoint")
     return spark.read.schema(ENVELOPE).parquet(f"{root}/out")
