@@ -74,21 +74,50 @@ def rate_decimal(c: Column) -> Column:
     return F.when(c.rlike(NUMBER_TEXT), _try_cast(F.round(wide, 8), "decimal(18,8)"))
 
 
+def json_candidate(c: Column) -> Column:
+    """The text that should hold a JSON object: the value itself, or the string it holds.
+
+    A JSON string is unwrapped by parsing it as the value of a one-field
+    object; anything malformed becomes null.
+    """
+    text = F.trim(c)
+    unwrapped = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "v string").getField("v")
+    return F.when(text.startswith('"'), F.trim(unwrapped)).otherwise(text)
+
+
 def json_object_text(c: Column) -> Column:
     """JSON text of an object, also when it arrives as a JSON string holding one.
 
     Returns null for anything that is not an object (malformed text, arrays,
-    numbers, or a string that does not hold an object).
+    numbers, or a string that does not hold an object).  For per-row use on
+    large inputs prefer ``with_json_object``, which parses each value once.
     """
-    text = F.trim(c)
-    is_object = text.startswith("{") & F.json_object_keys(text).isNotNull()
-    # A JSON string is unwrapped by parsing it as the value of a one-field object.
-    is_string = text.startswith('"') & (
-        F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    candidate = json_candidate(c)
+    return F.when(F.json_object_keys(candidate).isNotNull(), candidate)
+
+
+def with_json_object(df, source: str, target: str):
+    """Add ``target``: the object text of column ``source`` (see ``json_object_text``).
+
+    The candidate text is materialised in its own column first so the
+    optimizer does not repeat the unwrapping inside the validity test.
+    """
+    cand = f"{target}__candidate"
+    return (
+        df.withColumn(cand, json_candidate(F.col(source)))
+        .withColumn(target, F.when(F.json_object_keys(F.col(cand)).isNotNull(), F.col(cand)))
+        .drop(cand)
     )
-    unwrapped = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "v string").getField("v")
-    inner = F.when(is_object, text).when(is_string, F.trim(unwrapped))
-    return F.when(F.json_object_keys(inner).isNotNull(), inner)
+
+
+def one_row(struct: Column) -> Column:
+    """Expand a struct into columns through a generator.
+
+    Filters on the produced columns cannot be pushed below a generator, so
+    a parse computed in the struct runs once per row instead of being
+    copied into every pushed-down predicate.
+    """
+    return F.inline(F.array(struct))
 
 
 def canonical_json(c: Column) -> Column:

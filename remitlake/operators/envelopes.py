@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from remitlake.functions.parsing import canonical_json, iso_instant
+from remitlake.functions.parsing import canonical_json, iso_instant, one_row
 
 ENVELOPE_TEXT_SCHEMA = "object_id string, object_type string, sent_dttm string, payload string"
 ENVELOPE_COLUMNS = ["object_id", "object_type", "sent_dttm", "payload"]
@@ -23,14 +23,21 @@ def value_text(value: Column) -> Column:
 
 
 def with_envelope(records: DataFrame) -> DataFrame:
-    """Add the four envelope fields (all null when the record is unreadable)."""
-    env = F.from_json(value_text(F.col("value")), ENVELOPE_TEXT_SCHEMA)
-    return records.withColumn("_env", env).select(
-        *records.columns,
-        F.col("_env.object_id").alias("object_id"),
-        F.col("_env.object_type").alias("object_type"),
-        iso_instant(F.col("_env.sent_dttm")).alias("sent_dttm"),
-        F.col("_env.payload").alias("payload"),
+    """Add the four envelope fields (all null when the record is unreadable).
+
+    The record is parsed once; a generator emits the fields, so a later
+    filter on them does not copy the parse into the scan's predicate.
+    """
+    env = F.from_json(F.col("_text"), ENVELOPE_TEXT_SCHEMA)
+    fields = F.struct(
+        env["object_id"].alias("object_id"),
+        env["object_type"].alias("object_type"),
+        env["sent_dttm"].alias("_sent_text"),
+        env["payload"].alias("payload"),
+    )
+    parsed = records.withColumn("_text", value_text(F.col("value"))).select(*records.columns, one_row(fields))
+    return parsed.select(
+        *records.columns, "object_id", "object_type", iso_instant(F.col("_sent_text")).alias("sent_dttm"), "payload"
     )
 
 

@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 
 from remitlake.functions.parsing import (
     canonical_uuid,
-    json_object_text,
+    one_row,
     rate_decimal,
     strict_int,
     strict_long,
     wall_clock,
+    with_json_object,
 )
 from remitlake.schemas import RATE_FIELDS, TRANSACTION_FIELDS
 
@@ -60,9 +61,15 @@ def _rate_parsers(f: Column) -> dict[str, Column]:
 
 
 def _typed(df: DataFrame, text_schema: str, parsers, raw_names: dict[str, str]) -> DataFrame:
-    """Add typed fields plus ``reasons`` (sorted; empty when the row is valid)."""
-    obj = json_object_text(F.col("payload"))
-    parsed = df.withColumn("_obj", obj).withColumn("_f", F.from_json(F.col("_obj"), text_schema))
+    """Add typed fields plus ``reasons`` (sorted; empty when the row is valid).
+
+    The payload is unwrapped and parsed once per row; the typed values and
+    reasons are produced by a generator so later filters on ``reasons``
+    stay above the parse.
+    """
+    parsed = df.transform(lambda d: with_json_object(d, "payload", "_obj")).withColumn(
+        "_f", F.from_json(F.col("_obj"), text_schema)
+    )
     f = F.col("_f")
     typed = parsers(f)
     checks = []
@@ -74,9 +81,8 @@ def _typed(df: DataFrame, text_schema: str, parsers, raw_names: dict[str, str])
     reasons = F.when(F.col("_obj").isNull(), F.array(F.lit("bad_payload"))).otherwise(
         F.array_sort(F.array_compact(F.array(*checks)))
     )
-    return parsed.select(
-        *df.columns, *[v.alias(n) for n, v in typed.items()], reasons.alias("reasons")
-    )
+    fields = F.struct(*[v.alias(n) for n, v in typed.items()], reasons.alias("reasons"))
+    return parsed.select(*df.columns, one_row(fields))
 
 
 def transaction_fields(messages: DataFrame) -> DataFrame:
