@@ -178,9 +178,10 @@ def queued_events_stream(spark: SparkSession, stream: DataFrame, root: str, chec
 def dedup_with_watermark(stream: DataFrame, delay: str = "5 minutes") -> DataFrame:
     """Streaming dedup by object_id that forgets ids after the lateness allowance.
 
-    Records sent more than ``delay`` behind the latest send time seen are
-    dropped, and an id seen again after its state expired passes again.  This
-    trades completeness for bounded state; the landing stream instead keeps
+    State for an id is kept until the watermark (latest send time minus
+    ``delay``) passes its send time, so copies within the allowance are
+    dropped and the state stays bounded.  An id seen again after its state
+    expired passes again.  The landing stream does not use this: it keeps
     late messages and relies on the anti-join against landed ids.
     """
     envelopes = landable(parse_envelopes(stream))
