@@ -22,19 +22,26 @@ def read_files(spark: SparkSession, path: str, fmt: str, schema: T.StructType, o
 
 
 def read_csv_exports(spark: SparkSession, path: str) -> DataFrame:
-    """Export files as the text columns plus exported_at, file_name and line_no.
+    """Export files (``*.csv`` under ``path``) as text columns plus exported_at, file_name, line_no.
 
     Each export file is read whole (one row per file) and split into lines,
     so a line keeps its position in its file: line 1 is the header.  Files
     are one service's daily exports, small enough for one task each.  Columns
     stay text so the typing rules, not the CSV reader, decide what is valid;
-    empty fields become null.  ``exported_at`` is the file's modification time.
+    empty fields become null.  ``file_name`` is the path below ``path``;
+    ``exported_at`` is the file's modification time.
     """
     ddl = ", ".join(f"{f.name} string" for f in FILE_CSV_LINE.fields)
-    files = spark.read.option("wholetext", "true").text(path).select(
-        "value",
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("_metadata.file_modification_time").alias("exported_at"),
+    root = qualified(spark, path).rstrip("/") + "/"
+    files = (
+        spark.read.option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", "*.csv")
+        .text(path, wholetext=True)
+        .select(
+            "value",
+            F.expr(f"substring(_metadata.file_path, {len(root) + 1})").alias("file_name"),
+            F.col("_metadata.file_modification_time").alias("exported_at"),
+        )
     )
     lines = files.select(
         "file_name",
@@ -48,3 +55,11 @@ def read_csv_exports(spark: SparkSession, path: str) -> DataFrame:
         (F.col("pos") + 1).cast("int").alias("line_no"),
     )
     return parsed.select("c.*", "exported_at", "file_name", "line_no")
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its file-system scheme, as Spark reports file paths."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return str(fs.makeQualified(hpath).toString())
