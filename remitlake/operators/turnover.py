@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 from remitlake.operators.rates import rates_carry_forward
 
 MONEY = "decimal(38,8)"
+# Sums and differences are computed in a narrower decimal: subtracting two
+# DECIMAL(38,8) values would exceed 38 digits and make Spark round away a
+# digit of scale.  22 integer digits hold any realistic turnover.
+WORK = "decimal(30,8)"
 
 
 def convert_amounts(tx: DataFrame, daily: DataFrame, base: int = 840, max_age_days: int = 0) -> DataFrame:
@@ -81,18 +85,19 @@ def turnover_dynamics(converted: DataFrame, statuses=("done",)) -> DataFrame:
         spine.join(per_day, "day", "left")
         .select(
             "day",
-            F.coalesce(F.col("_turnover"), F.lit(0)).cast(MONEY).alias("turnover"),
+            F.coalesce(F.col("_turnover"), F.lit(0)).cast(WORK).alias("_t"),
             F.coalesce(F.col("unconverted"), F.lit(0)).cast("bigint").alias("unconverted"),
         )
-        .withColumn("prev_turnover", F.lag("turnover").over(by_day))
+        .withColumn("_p", F.lag("_t").over(by_day))
     )
-    change = (F.col("turnover") - F.col("prev_turnover")).cast(MONEY)
-    return out.withColumn("change", change).withColumn(
-        "change_pct",
-        F.when(
-            F.col("prev_turnover").isNotNull() & (F.col("prev_turnover") != 0),
-            F.col("change").cast("double") / F.col("prev_turnover").cast("double"),
-        ),
+    change = F.col("_t") - F.col("_p")
+    return out.select(
+        "day",
+        F.col("_t").cast(MONEY).alias("turnover"),
+        "unconverted",
+        F.col("_p").cast(MONEY).alias("prev_turnover"),
+        change.cast(MONEY).alias("change"),
+        F.when(F.col("_p") != 0, change.cast("double") / F.col("_p").cast("double")).alias("change_pct"),
     )
 
 
@@ -105,7 +110,7 @@ def turnover_drivers(converted: DataFrame, dynamics: DataFrame, statuses=("done"
     """
     counted = counted_turnover(converted, statuses).select(
         "day",
-        F.coalesce(F.col("amount_base"), F.lit(0)).cast(MONEY).alias("v"),
+        F.coalesce(F.col("amount_base"), F.lit(0)).cast(WORK).alias("v"),
         F.explode(
             F.array(
                 F.struct(F.lit("currency").alias("dimension"), F.col("currency_code").cast("string").alias("group_value")),
@@ -114,19 +119,20 @@ def turnover_drivers(converted: DataFrame, dynamics: DataFrame, statuses=("done"
             )
         ).alias("g"),
     ).select("day", "g.dimension", "g.group_value", "v")
-    per_group = counted.groupBy("day", "dimension", "group_value").agg(F.sum("v").alias("t"))
+    per_group = counted.groupBy("day", "dimension", "group_value").agg(F.sum("v").cast(WORK).alias("t"))
     keys = ["day", "dimension", "group_value"]
     prev = per_group.select(F.date_add("day", 1).alias("day"), "dimension", "group_value", F.col("t").alias("p"))
     days = dynamics.where(F.col("prev_turnover").isNotNull()).select("day", "change")
     both = per_group.join(prev, keys, "full").join(days, "day")
-    turnover = F.coalesce(F.col("t"), F.lit(0)).cast(MONEY)
-    previous = F.coalesce(F.col("p"), F.lit(0)).cast(MONEY)
+    turnover = F.coalesce(F.col("t"), F.lit(0)).cast(WORK)
+    previous = F.coalesce(F.col("p"), F.lit(0)).cast(WORK)
+    delta = turnover - previous
     return both.select(
         *keys,
-        turnover.alias("turnover"),
-        previous.alias("prev_turnover"),
-        (turnover - previous).cast(MONEY).alias("delta"),
-        F.when(F.col("change") != 0, (turnover - previous).cast("double") / F.col("change").cast("double")).alias("share"),
+        turnover.cast(MONEY).alias("turnover"),
+        previous.cast(MONEY).alias("prev_turnover"),
+        delta.cast(MONEY).alias("delta"),
+        F.when(F.col("change") != 0, delta.cast("double") / F.col("change").cast("double")).alias("share"),
     )
 
 
