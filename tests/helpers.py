@@ -36,3 +36,8 @@ def duckdb_rows(folder: str, tables: list[str], sql: str, columns: list[str]):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     rel = con.sql(f"SELECT {', '.join(columns)} FROM ({sql})")
     return sorted((tuple(normalise(v) for v in row) for row in rel.fetchall()), key=repr)
+
+
+def norm_rows(rows):
+    """Python-built expected rows, normalised like ``rows_of`` output."""
+    return sorted((tuple(normalise(v) for v in r) for r in rows), key=repr)
