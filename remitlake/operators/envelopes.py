@@ -25,19 +25,18 @@ def value_text(value: Column) -> Column:
 def with_envelope(records: DataFrame) -> DataFrame:
     """Add the four envelope fields (all null when the record is unreadable).
 
-    The record is parsed once; a generator emits the fields, so a later
-    filter on them does not copy the parse into the scan's predicate.
+    The record is parsed once: the generator expands the parsed struct, so a
+    later filter on its fields does not copy the parse into the scan's
+    predicate, and no field re-parses the text.
     """
     env = F.from_json(F.col("_text"), ENVELOPE_TEXT_SCHEMA)
-    fields = F.struct(
-        env["object_id"].alias("object_id"),
-        env["object_type"].alias("object_type"),
-        env["sent_dttm"].alias("_sent_text"),
-        env["payload"].alias("payload"),
-    )
-    parsed = records.withColumn("_text", value_text(F.col("value"))).select(*records.columns, one_row(fields))
+    parsed = records.withColumn("_text", value_text(F.col("value"))).select(*records.columns, one_row(env))
     return parsed.select(
-        *records.columns, "object_id", "object_type", iso_instant(F.col("_sent_text")).alias("sent_dttm"), "payload"
+        *records.columns,
+        "object_id",
+        "object_type",
+        iso_instant(F.col("sent_dttm")).alias("sent_dttm"),
+        "payload",
     )
 
 

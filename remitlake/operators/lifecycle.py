@@ -118,11 +118,13 @@ def status_funnel(messages: DataFrame) -> DataFrame:
 def stuck_operations(tx: DataFrame, as_of=None, hours: float = 24) -> DataFrame:
     """Operations still queued or in progress more than ``hours`` before ``as_of``.
 
-    ``as_of`` defaults to the latest transaction time in ``tx`` (one scalar).
+    ``as_of`` defaults to the latest transaction time in ``tx`` (a scalar
+    subquery of the same plan).
     """
     if as_of is None:
-        as_of = tx.agg(F.max("transaction_dt")).first()[0]
-    as_of_col = F.lit(as_of).cast("timestamp_ntz")
+        as_of_col = tx.agg(F.max("transaction_dt")).scalar()
+    else:
+        as_of_col = F.lit(as_of).cast("timestamp_ntz")
     age_hours = (F.unix_micros(as_of_col.cast("timestamp")) - F.unix_micros(F.col("transaction_dt").cast("timestamp"))) / 3.6e9
     return tx.where(F.col("status").isin("queued", "in_progress") & (age_hours > F.lit(float(hours)))).select("operation_id", "status", "transaction_dt", "currency_code", "amount", age_hours.alias("hours_stuck"))
 

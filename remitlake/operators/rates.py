@@ -37,11 +37,11 @@ def rates_carry_forward(daily: DataFrame, max_age_days: int = 3) -> DataFrame:
     Each quoted day expands to the days up to the pair's next quote (or the
     overall last day), so rows grow with days x pairs only.
     """
-    last_day = daily.agg(F.max("day")).first()[0]
+    last_day = daily.agg(F.max("day")).scalar()
     nxt = F.lead("day").over(Window.partitionBy(*PAIR).orderBy("day"))
     spans = (
         daily.withColumn("_next", nxt)
-        .withColumn("_last_day", F.lit(last_day).cast("date"))
+        .withColumn("_last_day", last_day)
         .withColumn(
             "_until",
             F.least(
@@ -91,13 +91,11 @@ def cross_rates_via_base(daily: DataFrame, base: int = 840) -> DataFrame:
 def rate_quality(rates: DataFrame, daily: DataFrame, tolerance: float = 0.02) -> DataFrame:
     """Missing quotes, non-positive quotes and inverse-pair disagreement per day and pair."""
     quoted = rates.select(F.to_date("date_update").alias("day"), *PAIR, "currency_code_div")
-    first_day, last_day = quoted.agg(F.min("day"), F.max("day")).first()
+    first_day = quoted.agg(F.min("day")).scalar()
+    last_day = quoted.agg(F.max("day")).scalar()
     pairs = quoted.select(*PAIR).distinct()
     # Each pair expands to the calendar span of the table: days x pairs rows.
-    grid = pairs.select(
-        *PAIR,
-        F.explode(F.sequence(F.lit(first_day).cast("date"), F.lit(last_day).cast("date"))).alias("day"),
-    )
+    grid = pairs.select(*PAIR, F.explode(F.sequence(first_day, last_day)).alias("day"))
     per_day = quoted.groupBy("day", *PAIR).agg(
         F.count_if(F.col("currency_code_div") <= 0).alias("_non_positive")
     )

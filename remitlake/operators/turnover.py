@@ -58,14 +58,14 @@ def counted_turnover(converted: DataFrame, statuses=("done",)) -> DataFrame:
 
 
 def day_spine(days: DataFrame, col: str = "day") -> DataFrame:
-    """Every calendar day between the smallest and greatest ``col`` (one column, ``day``)."""
-    lo, hi = days.agg(F.min(col), F.max(col)).first()
-    spark = days.sparkSession
-    if lo is None:
-        return spark.createDataFrame([], "day date")
-    return spark.range(1).select(
-        F.explode(F.sequence(F.lit(lo).cast("date"), F.lit(hi).cast("date"))).alias("day")
-    )
+    """Every calendar day between the smallest and greatest ``col`` (one column, ``day``).
+
+    The bounds are scalar subqueries of the same plan, so the rows behind
+    them are not computed in a separate job, and their shuffles can be reused.
+    """
+    lo = days.agg(F.min(col)).scalar()
+    hi = days.agg(F.max(col)).scalar()
+    return days.sparkSession.range(1).select(F.explode(F.sequence(lo, hi)).alias("day"))
 
 
 def turnover_dynamics(converted: DataFrame, statuses=("done",)) -> DataFrame:
@@ -253,12 +253,7 @@ def turnover_forecast(converted: DataFrame, horizon_days: int = 7, weeks: int =
     [0.5, 2]).  Works per currency on the (currency x day) series only.
     """
     series = daily_currency_turnover(converted)
-    last = series.agg(F.max("day")).first()[0]
-    if last is None:
-        return converted.sparkSession.createDataFrame(
-            [], "currency_code int, day date, forecast double, history_days int, trend double"
-        )
-    last = F.lit(last).cast("date")
+    last = series.agg(F.max("day")).scalar()
     history_start = F.date_sub(last, weeks * 7 - 1)
     recent = series.where(F.col("day") >= history_start)
     currencies = recent.select("currency_code").distinct()

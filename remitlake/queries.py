@@ -230,7 +230,7 @@ def turnover_dynamics(spark: SparkSession, folder: str, base: int = 840) -> Data
 
 def turnover_drivers(spark: SparkSession, folder: str, base: int = 840) -> DataFrame:
     """Each currency's, country's and type's part of the daily turnover change."""
-    conv = _converted(_tables(spark, folder), base).cache()
+    conv = _converted(_tables(spark, folder), base)
     return turnover.turnover_drivers(conv, turnover.turnover_dynamics(conv))
 
 
@@ -304,7 +304,7 @@ def day_moves(spark: SparkSession, folder: str) -> DataFrame:
 
 def sender_activity_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Daily active, new and rolling 7/30-day active senders."""
-    cur = _current(_tables(spark, folder)).cache()
+    cur = _current(_tables(spark, folder))
     spine = turnover.day_spine(cur.select(F.to_date("transaction_dt").alias("day")))
     return lifecycle.sender_activity_daily(cur, spine)
 
