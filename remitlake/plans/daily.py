@@ -32,18 +32,20 @@ class Warehouse:
         self.rates.create(staged_rates)
         self.mart.create(global_metrics(staged_transactions, staged_rates))
 
-    def refresh_mart(self, tx_days: DataFrame, rate_days: DataFrame) -> DataFrame:
+    def refresh_mart(self, tx_days: list, rate_days: list) -> list:
         """Recompute the mart rows of the changed days, dropping groups that emptied."""
-        days = tx_days.unionByName(rate_days).distinct().checkpoint(eager=True)
+        days = sorted(set(tx_days) | set(rate_days))
+        if not days:
+            return days
         tx = self.transactions.read_days(days).drop("day")
         rates = self.rates.read_days(days).drop("day")
         self.mart.replace_days(global_metrics(tx, rates), days)
         return days
 
-    def load_day(self, landed: DataFrame, day: dt.date) -> tuple[DataFrame, DataFrame]:
+    def load_day(self, landed: DataFrame, day: dt.date) -> tuple[list, list]:
         return load_staging_day(self.spark, landed, day, self.transactions, self.rates, self.quarantine)
 
-    def load_all(self, landed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def load_all(self, landed: DataFrame) -> tuple[list, list]:
         """Every send day at once: the merge is order-free, so this equals day-by-day loads."""
         return load_messages(self.spark, landed, self.transactions, self.rates, self.quarantine)
 

@@ -43,26 +43,48 @@ def rates_table(spark: SparkSession, root: str) -> DayTable:
     )
 
 
-def merge_into(table: DayTable, updates: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
-    """Merge ``updates`` into ``table``; rewrite changed days; return them as (day).
-
-    Only stored rows of the touched keys take part in the merge; the
-    unchanged rest of each affected day is carried over as is.
+def merge_into(table: DayTable, updates: DataFrame, keys: list[str], order: list[str]) -> list:
+    """Merge ``updates`` into ``table``; rewrite changed days; return them (a list of dates).
+
+    One grouped reduction over the stored rows of the touched keys and the
+    updates yields, per key, the winning row, whether it is new, and the
+    stored row's day.  Stored rows sort after equal updates, so replaying
+    an update already stored changes nothing.  The unchanged rest of each
+    affected day is carried over as is.
     """
     columns = [f.name for f in table.schema.fields]
     day = table.day_column
     spark = table.spark
-    stored = table.read()
     updates = updates.select(*columns)
+    stored = table.read()
     touched = stored.join(updates.select(*keys).distinct(), keys, "left_semi")
-    merged = latest_per_key(touched.select(*columns).unionByName(updates), keys, order)
-    changed = merged.join(touched.select(*columns), columns, "left_anti").checkpoint(eager=True)
-    if changed.isEmpty():
-        return spark.createDataFrame([], f"{day} date")
-    old_days = touched.join(changed.select(*keys), keys, "left_semi").select(day)
-    days = changed.select(table.day_of.alias(day)).unionByName(old_days).distinct().checkpoint(eager=True)
+    rest = [c for c in columns if c not in keys and c not in order]
+    both = touched.select(*columns, F.lit(1).alias("_stored"), F.col(day).alias("_old_day")).unionByName(
+        updates.select(*columns, F.lit(0).alias("_stored"), F.lit(None).cast("date").alias("_old_day"))
+    )
+    best = both.groupBy(*keys).agg(
+        F.max(F.struct(*order, *rest, "_stored")).alias("_best"), F.max("_old_day").alias("_old_day")
+    )
+    changed = (
+        best.where(F.col("_best._stored") == 0)
+        .select(*keys, "_best.*", "_old_day")
+        .select(*columns, "_old_day")
+        .checkpoint(eager=True)
+    )
+    days = sorted(
+        {
+            d
+            for row in changed.select(F.array_compact(F.array(table.day_of, F.col("_old_day"))).alias("d"))
+            .select(F.explode("d"))
+            .distinct()
+            .collect()
+            for d in row
+        }
+    )
+    if not days:
+        return []
     kept = table.read_days(days).join(changed.select(*keys), keys, "left_anti").select(*columns)
-    table.replace_days(kept.unionByName(changed), days)
+    table.replace_days(kept.unionByName(changed.select(*columns)), days)
     return days
 
 
@@ -72,7 +94,7 @@ def load_messages(
     tx_table: DayTable,
     rate_table: DayTable,
     quarantine_root: str,
-) -> tuple[DataFrame, DataFrame]:
+) -> tuple[list, list]:
     """Stage a set of landed envelopes; return (transaction days, rate days) changed."""
     rejects = validate_transactions(messages).unionByName(validate_rates(messages))
     write_quarantine(rejects, quarantine_root, ["object_id"])
@@ -85,13 +107,12 @@ def load_messages(
 
 def load_staging_day(
     spark: SparkSession, landed: DataFrame, day, tx_table: DayTable, rate_table: DayTable, quarantine_root: str
-) -> tuple[DataFrame, DataFrame]:
+) -> tuple[list, list]:
     """Stage the envelopes sent on UTC day ``day``; return the changed days."""
     return load_messages(spark, landed.where(send_day_filter(day)), tx_table, rate_table, quarantine_root)
 
 
-def affected_days(tx_days: DataFrame, rate_days: DataFrame) -> DataFrame:
+def affected_days(spark: SparkSession, tx_days: list, rate_days: list) -> DataFrame:
     """(day, kind) of transaction and rate days a load changed."""
-    return tx_days.select("day", F.lit("transactions").alias("kind")).unionByName(
-        rate_days.select("day", F.lit("rates").alias("kind"))
-    )
+    rows = [(d, "transactions") for d in tx_days] + [(d, "rates") for d in rate_days]
+    return spark.createDataFrame(rows, "day date, kind string")

@@ -446,7 +446,7 @@ def affected_days(spark: SparkSession, folder: str, day=None) -> DataFrame:
     t = _tables(spark, folder)
     wh = _warehouse(spark, t, "affected-days")
     tx_days, rate_days = wh.load_day(t.landed_messages, day or _last_send_day(t.landed_messages))
-    return staging.affected_days(tx_days, rate_days)
+    return staging.affected_days(spark, tx_days, rate_days)
 
 
 def run_day(spark: SparkSession, folder: str, day=None) -> DataFrame:

@@ -9,6 +9,8 @@ greatest committed load that lists it -- a day listed with no rows is empty.
 Readers resolve this with a semi-join on the two partition columns, which
 Spark turns into partition pruning.
 
+Days travel as Python lists of dates: they are bounded by the calendar,
+not by the data, and a literal list lets Spark prune partitions statically.
 Writes are idempotent from the caller's view (the caller passes only
 changed days), crash-safe (an uncommitted load is invisible; a retry takes a
 new id) and never delete anything.  Superseded load folders stay until an
@@ -83,11 +85,11 @@ class DayTable:
         rows = self.spark.read.schema(full).parquet(self.segments)
         return rows.join(self.committed_days(), ["load", self.day_column], "left_semi").drop("load")
 
-    def read_days(self, days: DataFrame) -> DataFrame:
-        """Current rows of the given days only (``days`` has the day column)."""
-        return self.read().join(days.select(self.day_column).distinct(), self.day_column, "left_semi")
+    def read_days(self, days: list) -> DataFrame:
+        """Current rows of the given days only; the day list prunes partitions statically."""
+        return self.read().where(F.col(self.day_column).isin(list(days)))
 
-    def replace_days(self, rows: DataFrame, days: DataFrame) -> str:
+    def replace_days(self, rows: DataFrame, days: list) -> str:
         """Make ``rows`` the whole content of ``days``; days without rows become empty.
 
         ``rows`` must only hold rows of ``days``.  The day list is written
@@ -96,7 +98,8 @@ class DayTable:
         """
         load = new_load_id()
         pending = f"{self.root}/pending/load={load}"
-        days.select(F.col(self.day_column).cast("date").alias(self.day_column)).distinct().coalesce(1).write.parquet(pending)
+        day_rows = [(d,) for d in sorted(set(days))]
+        self.spark.createDataFrame(day_rows, f"{self.day_column} date").coalesce(1).write.parquet(pending)
         bucket = F.pmod(F.xxhash64(*[F.col(k) for k in self.key]), F.lit(self.spread))
         shaped = (
             rows.select(*[f.name for f in self.schema.fields])
@@ -112,6 +115,6 @@ class DayTable:
         return max(int(self.spark.conf.get("spark.sql.shuffle.partitions")), self.spread)
 
     def create(self, rows: DataFrame) -> str:
-        """Initial load: every day present in ``rows``."""
-        days = rows.select(self.day_of.alias(self.day_column)).distinct()
+        """Initial load: every day present in ``rows`` (a calendar-bounded list)."""
+        days = [r[0] for r in rows.select(self.day_of.alias(self.day_column)).distinct().collect()]
         return self.replace_days(rows, days)

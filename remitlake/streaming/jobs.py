@@ -134,7 +134,7 @@ def hourly_turnover_stream(spark: SparkSession, stream: DataFrame, root: str, ch
             F.date_trunc("hour", "transaction_dt").cast("timestamp_ntz").alias("window_start"), *HOURLY_OPS_COLUMNS[1:]
         )
         days = merge_into(ops, rows, ["window_start", "currency_code", "operation_id"], ["transaction_dt", "sent_dttm", "object_id"])
-        if days.isEmpty():
+        if not days:
             return
         totals = (
             ops.read_days(days)

@@ -52,7 +52,7 @@ def test_reloading_a_day_changes_nothing(spark, scratch, tables):
     wh.load_day(landed, day)
     before = rows_of(wh.transactions.read())
     tx_days, rate_days = wh.load_day(landed, day)
-    assert tx_days.count() == 0 and rate_days.count() == 0
+    assert tx_days == [] and rate_days == []
     assert rows_of(wh.transactions.read()) == before
 
 
@@ -97,7 +97,7 @@ def test_emptied_day_disappears(spark, scratch, tables):
         )
 
     days = merge_into(wh.transactions, at(lonely, "m-1"), merge.TRANSACTION_KEY, merge.TRANSACTION_ORDER)
-    assert {lonely, first["transaction_dt"].date()} == {r[0] for r in days.collect()}
+    assert {lonely, first["transaction_dt"].date()} == set(days)
     merge_into(wh.transactions, at(later, "m-2"), merge.TRANSACTION_KEY, merge.TRANSACTION_ORDER)
     current = wh.transactions.read()
     assert current.where(F.col("day") == F.lit(lonely)).count() == 0
