@@ -22,7 +22,13 @@ class Warehouse:
         self.transactions = transactions_table(spark, f"{self.root}/staging/transactions")
         self.rates = rates_table(spark, f"{self.root}/staging/rates")
         self.mart = DayTable(
-            spark, f"{self.root}/mart/global_metrics", GLOBAL_METRICS, "day", F.col("date_update"), ["currency_from"]
+            spark,
+            f"{self.root}/mart/global_metrics",
+            GLOBAL_METRICS,
+            "day",
+            F.col("date_update"),
+            ["currency_from"],
+            spread=1,
         )
         self.quarantine = f"{self.root}/quarantine/messages"
 

@@ -20,12 +20,7 @@ from remitlake.operators.merge import (
     TRANSACTION_ORDER,
     latest_per_key,
 )
-from remitlake.operators.payloads import (
-    extract_rates,
-    extract_transactions,
-    validate_rates,
-    validate_transactions,
-)
+from remitlake.operators.payloads import CURRENCY, TRANSACTION, of_type, rate_fields, transaction_fields
 from remitlake.schemas import STAGED_RATE, STAGED_RATE_COLUMNS, STAGED_TRANSACTION, STAGED_TRANSACTION_COLUMNS
 from remitlake.sources.day_table import DayTable
 from remitlake.sources.sinks import write_quarantine
@@ -37,9 +32,15 @@ def transactions_table(spark: SparkSession, root: str) -> DayTable:
 
 
 def rates_table(spark: SparkSession, root: str) -> DayTable:
-    """Staged rates by quote day."""
+    """Staged rates by quote day: a few hundred quotes a day, one file each."""
     return DayTable(
-        spark, root, STAGED_RATE, "day", F.to_date("date_update"), ["currency_code", "currency_code_with", "date_update"]
+        spark,
+        root,
+        STAGED_RATE,
+        "day",
+        F.to_date("date_update"),
+        ["currency_code", "currency_code_with", "date_update"],
+        spread=1,
     )
 
 
@@ -95,13 +96,28 @@ def load_messages(
     rate_table: DayTable,
     quarantine_root: str,
 ) -> tuple[list, list]:
-    """Stage a set of landed envelopes; return (transaction days, rate days) changed."""
-    rejects = validate_transactions(messages).unionByName(validate_rates(messages))
+    """Stage a set of landed envelopes; return (transaction days, rate days) changed.
+
+    Payloads are typed once per message type and checkpointed; valid rows
+    feed the merges and rejected ones the quarantine, with no second parse.
+    """
+    typed_tx = transaction_fields(of_type(messages, TRANSACTION)).drop("payload", "object_type").checkpoint(eager=True)
+    typed_rates = rate_fields(of_type(messages, CURRENCY)).drop("payload", "object_type").checkpoint(eager=True)
+    rejects = (
+        typed_tx.where(F.size("reasons") > 0)
+        .select("object_id", "sent_dttm", "reasons")
+        .unionByName(typed_rates.where(F.size("reasons") > 0).select("object_id", "sent_dttm", "reasons"))
+    )
     write_quarantine(rejects, quarantine_root, ["object_id"])
     tx_days = merge_into(
-        tx_table, extract_transactions(messages).select(*STAGED_TRANSACTION_COLUMNS), TRANSACTION_KEY, TRANSACTION_ORDER
+        tx_table,
+        typed_tx.where(F.size("reasons") == 0).select(*STAGED_TRANSACTION_COLUMNS),
+        TRANSACTION_KEY,
+        TRANSACTION_ORDER,
+    )
+    rate_days = merge_into(
+        rate_table, typed_rates.where(F.size("reasons") == 0).select(*STAGED_RATE_COLUMNS), RATE_KEY, RATE_ORDER
     )
-    rate_days = merge_into(rate_table, extract_rates(messages).select(*STAGED_RATE_COLUMNS), RATE_KEY, RATE_ORDER)
     return tx_days, rate_days
 
 
