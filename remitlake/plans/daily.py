@@ -33,10 +33,14 @@ class Warehouse:
         self.quarantine = f"{self.root}/quarantine/messages"
 
     def initialise(self, staged_transactions: DataFrame, staged_rates: DataFrame) -> None:
-        """Start from existing staging tables and their mart."""
-        self.transactions.create(staged_transactions)
-        self.rates.create(staged_rates)
-        self.mart.create(global_metrics(staged_transactions, staged_rates))
+        """Adopt existing staging tables, and their mart, without copying them.
+
+        Days no load has touched are read from the adopted tables; the mart
+        of those days is computed from them when read.
+        """
+        self.transactions.base = staged_transactions
+        self.rates.base = staged_rates
+        self.mart.base = global_metrics(staged_transactions, staged_rates)
 
     def refresh_mart(self, tx_days: list, rate_days: list) -> list:
         """Recompute the mart rows of the changed days, dropping groups that emptied."""

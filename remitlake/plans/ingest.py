@@ -11,13 +11,20 @@ from remitlake.sources.sinks import write_quarantine
 QUARANTINE_KEY = ["partition", "offset"]
 
 
-def ingest_records(spark: SparkSession, records: DataFrame, landing_root: str, quarantine_root: str) -> DataFrame:
+def ingest_records(
+    spark: SparkSession,
+    records: DataFrame,
+    landing_root: str,
+    quarantine_root: str,
+    landed: DataFrame | None = None,
+) -> DataFrame:
     """Parse, validate, deduplicate and append new envelopes; return the appended rows.
 
     Records failing validation go to the quarantine with their reasons;
     unkeyed records are dropped.  Ids already landed are skipped, so a replay
-    of the same records appends nothing.
+    of the same records appends nothing.  ``landed`` is an adopted, read-only
+    landing history that counts as landed.
     """
     parsed = parse_envelopes(records)
     write_quarantine(validate_envelopes(parsed), quarantine_root, QUARANTINE_KEY)
-    return append_landing(spark, landing_root, dedup_messages(landable(parsed)))
+    return append_landing(spark, landing_root, dedup_messages(landable(parsed)), base=landed)

@@ -18,7 +18,7 @@ from remitlake.plans.daily import Warehouse
 from remitlake.plans.ingest import ingest_records
 from remitlake.schemas import ENVELOPE
 from remitlake.session import configure, new_work_dir
-from remitlake.sources.landing import append_landing, read_landing
+from remitlake.sources.landing import read_landing
 from remitlake.sources.sinks import write_quarantine
 from remitlake.sources.tables import Tables, table_glob
 from remitlake.streaming import jobs as streaming
@@ -409,9 +409,7 @@ def ingest_topic(spark: SparkSession, folder: str) -> DataFrame:
     """Batch ingest of the log into a copy of the landing table; returns the appended rows."""
     t = _tables(spark, folder)
     root = new_work_dir(spark, "ingest")
-    landing = f"{root}/landing"
-    append_landing(spark, landing, t.landed_messages)
-    return ingest_records(spark, t.topic_records, landing, f"{root}/quarantine")
+    return ingest_records(spark, t.topic_records, f"{root}/landing", f"{root}/quarantine", t.landed_messages)
 
 
 def ingest_topic_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -419,10 +417,9 @@ def ingest_topic_stream(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
     root = new_work_dir(spark, "ingest-stream")
     landing = f"{root}/landing"
-    append_landing(spark, landing, t.landed_messages)
     stream = streaming.log_stream(spark, table_glob(folder, "topic_records"))
-    streaming.ingest_stream(spark, stream, landing, f"{root}/quarantine", f"{root}/checkpoint")
-    return read_landing(spark, landing)
+    streaming.ingest_stream(spark, stream, landing, f"{root}/quarantine", f"{root}/checkpoint", t.landed_messages)
+    return read_landing(spark, landing, base=t.landed_messages)
 
 
 def load_staging_day(spark: SparkSession, folder: str, day=None) -> DataFrame:
@@ -460,9 +457,8 @@ def end_to_end_mart(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
     wh = _warehouse(spark, t, "end-to-end")
     landing = f"{wh.root}/landing"
-    append_landing(spark, landing, t.landed_messages)
-    ingest_records(spark, t.topic_records, landing, f"{wh.root}/quarantine/records")
-    return daily.rebuild_all(wh, read_landing(spark, landing))
+    ingest_records(spark, t.topic_records, landing, f"{wh.root}/quarantine/records", t.landed_messages)
+    return daily.rebuild_all(wh, read_landing(spark, landing, base=t.landed_messages))
 
 
 def cap_batch(spark: SparkSession, folder: str, day=None, tag: str = "TRANSACTION", n: int = 10000) -> DataFrame:
@@ -508,7 +504,7 @@ def stream_operation_state(spark: SparkSession, folder: str) -> DataFrame:
     """Each operation's current state kept up to date from the log as a stream."""
     t = _tables(spark, folder)
     wh = Warehouse(spark, new_work_dir(spark, "stream-state"))
-    wh.transactions.create(t.staged_transactions)
+    wh.transactions.base = t.staged_transactions
     stream = streaming.log_stream(spark, table_glob(folder, "topic_records"))
     streaming.operation_state_stream(spark, stream, wh, f"{wh.root}/checkpoint")
     return wh.transactions.read().drop("day")
@@ -518,13 +514,11 @@ def stream_mart_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """The whole chain as a stream: land, stage and refresh mart days per micro-batch."""
     t = _tables(spark, folder)
     wh = _warehouse(spark, t, "stream-mart")
-    landing = f"{wh.root}/landing"
-    append_landing(spark, landing, t.landed_messages)
     # Landed messages not staged yet are loaded first, as the batch chain does.
-    tx_days, rate_days = wh.load_all(read_landing(spark, landing))
+    tx_days, rate_days = wh.load_all(t.landed_messages)
     wh.refresh_mart(tx_days, rate_days)
     stream = streaming.log_stream(spark, table_glob(folder, "topic_records"))
-    streaming.mart_refresh_stream(spark, stream, wh, landing, f"{wh.root}/checkpoint")
+    streaming.mart_refresh_stream(spark, stream, wh, f"{wh.root}/landing", f"{wh.root}/checkpoint", t.landed_messages)
     return wh.mart_rows()
 
 

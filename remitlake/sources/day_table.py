@@ -44,11 +44,14 @@ class DayTable:
         day_of,
         key: list[str],
         spread: int = 8,
+        base: DataFrame | None = None,
     ):
         """``day_of`` maps a row to its day (a Column); ``key`` orders rows in files.
 
         ``spread`` is how many files a day is split over, by a hash of the key,
-        so one busy day is written by several tasks.
+        so one busy day is written by several tasks.  ``base`` adopts an
+        existing, read-only table as the initial content: its rows count for
+        every day no load has replaced yet, so nothing is copied up front.
         """
         self.spark = spark
         self.root = root.rstrip("/")
@@ -57,6 +60,7 @@ class DayTable:
         self.day_of = day_of
         self.key = key
         self.spread = spread
+        self.base = base
 
     @property
     def segments(self) -> str:
@@ -80,10 +84,23 @@ class DayTable:
             self.schema.fields
             + [T.StructField("load", T.StringType()), T.StructField(self.day_column, T.DateType())]
         )
-        if not self.exists():
+        columns = [f.name for f in self.schema.fields]
+        parts = []
+        committed = self.committed_days() if self.exists() else None
+        if self.base is not None:
+            adopted = self.base.select(*columns).withColumn(self.day_column, self.day_of)
+            if committed is not None:
+                adopted = adopted.join(committed.select(self.day_column), self.day_column, "left_anti")
+            parts.append(adopted)
+        if committed is not None:
+            rows = self.spark.read.schema(full).parquet(self.segments)
+            parts.append(rows.join(committed, ["load", self.day_column], "left_semi").drop("load"))
+        if not parts:
             return self.spark.createDataFrame([], full).drop("load")
-        rows = self.spark.read.schema(full).parquet(self.segments)
-        return rows.join(self.committed_days(), ["load", self.day_column], "left_semi").drop("load")
+        out = parts[0]
+        for part in parts[1:]:
+            out = out.unionByName(part)
+        return out
 
     def read_days(self, days: list) -> DataFrame:
         """Current rows of the given days only; the day list prunes partitions statically."""

@@ -18,24 +18,36 @@ from remitlake.sources.sinks import path_exists
 LANDING_LAYOUT = T.StructType(ENVELOPE.fields + [T.StructField("send_day", T.DateType())])
 
 
-def read_landing(spark: SparkSession, root: str, days: list | None = None) -> DataFrame:
-    """Landed envelopes, optionally only the given send days (partition-pruned)."""
-    if not path_exists(spark, root):
+def read_landing(spark: SparkSession, root: str, days: list | None = None, base: DataFrame | None = None) -> DataFrame:
+    """Landed envelopes, optionally only the given send days (partition-pruned).
+
+    ``base`` is an existing landing table adopted as read-only history: its
+    rows are part of the landing table without being copied into ``root``.
+    """
+    parts = []
+    if base is not None:
+        adopted = base.select(*ENVELOPE_COLUMNS)
+        if days is not None:
+            adopted = adopted.where(F.to_date("sent_dttm").isin(list(days)))
+        parts.append(adopted)
+    if path_exists(spark, root):
+        rows = spark.read.schema(LANDING_LAYOUT).parquet(root)
+        if days is not None:
+            rows = rows.where(F.col("send_day").isin(list(days)))
+        parts.append(rows.select(*ENVELOPE_COLUMNS))
+    if not parts:
         return spark.createDataFrame([], ENVELOPE)
-    rows = spark.read.schema(LANDING_LAYOUT).parquet(root)
-    if days is not None:
-        rows = rows.where(F.col("send_day").isin([F.lit(d).cast("date") for d in days]))
-    return rows.select(*ENVELOPE_COLUMNS)
+    return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
 
 
-def append_landing(spark: SparkSession, root: str, envelopes: DataFrame) -> DataFrame:
+def append_landing(spark: SparkSession, root: str, envelopes: DataFrame, base: DataFrame | None = None) -> DataFrame:
     """Append envelopes whose id is not landed yet; return the appended rows.
 
     The appended rows are materialised once (a checkpoint in the shared
     folder), so the anti-join is evaluated before the write and the return
     value does not change when the landing table grows.
     """
-    fresh = new_messages(envelopes.select(*ENVELOPE_COLUMNS), read_landing(spark, root))
+    fresh = new_messages(envelopes.select(*ENVELOPE_COLUMNS), read_landing(spark, root, base=base))
     fresh = fresh.checkpoint(eager=True)
     fresh.withColumn("send_day", F.to_date("sent_dttm")).write.mode("append").partitionBy("send_day").parquet(root)
     return fresh

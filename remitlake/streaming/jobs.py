@@ -22,8 +22,7 @@ from remitlake.plans.ingest import QUARANTINE_KEY, ingest_records
 from remitlake.plans.staging import merge_into
 from remitlake.schemas import STAGED_TRANSACTION_COLUMNS, TOPIC_RECORD
 from remitlake.sources.day_table import DayTable
-from remitlake.sources.landing import append_landing
-from remitlake.sources.sinks import path_exists, write_quarantine
+from remitlake.sources.sinks import write_quarantine
 
 
 def log_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
@@ -57,11 +56,18 @@ def batch_transactions(batch: DataFrame) -> DataFrame:
     return extract_transactions(messages).select(*STAGED_TRANSACTION_COLUMNS)
 
 
-def ingest_stream(spark: SparkSession, stream: DataFrame, landing_root: str, quarantine_root: str, checkpoint: str) -> None:
+def ingest_stream(
+    spark: SparkSession,
+    stream: DataFrame,
+    landing_root: str,
+    quarantine_root: str,
+    checkpoint: str,
+    landed: DataFrame | None = None,
+) -> None:
     """Land each micro-batch against everything landed so far; late messages are kept."""
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        ingest_records(batch.sparkSession, batch, landing_root, quarantine_root)
+        ingest_records(batch.sparkSession, batch, landing_root, quarantine_root, landed)
 
     run_until_caught_up(stream, handle, checkpoint)
 
@@ -83,12 +89,19 @@ def operation_state_stream(spark: SparkSession, stream: DataFrame, warehouse: Wa
     run_until_caught_up(stream, handle, checkpoint)
 
 
-def mart_refresh_stream(spark: SparkSession, stream: DataFrame, warehouse: Warehouse, landing_root: str, checkpoint: str) -> None:
+def mart_refresh_stream(
+    spark: SparkSession,
+    stream: DataFrame,
+    warehouse: Warehouse,
+    landing_root: str,
+    checkpoint: str,
+    landed_before: DataFrame | None = None,
+) -> None:
     """Land, stage and refresh the mart days each micro-batch touches."""
     quarantine = f"{warehouse.root}/quarantine/records"
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        landed = ingest_records(batch.sparkSession, batch, landing_root, quarantine)
+        landed = ingest_records(batch.sparkSession, batch, landing_root, quarantine, landed_before)
         tx_days, rate_days = warehouse.load_all(landed)
         warehouse.refresh_mart(tx_days, rate_days)
 
@@ -203,17 +216,10 @@ def write_stream_to_folder(stream: DataFrame, path: str, checkpoint: str) -> Non
     query.awaitTermination()
 
 
-def landing_seed(spark: SparkSession, landing_root: str, landed: DataFrame) -> None:
-    """Copy an existing landing table into a fresh landing folder once."""
-    if not path_exists(spark, landing_root):
-        append_landing(spark, landing_root, landed)
-
-
 __all__ = [
     "dedup_with_watermark",
     "hourly_turnover_stream",
     "ingest_stream",
-    "landing_seed",
     "log_stream",
     "mart_refresh_stream",
     "operation_state_stream",
