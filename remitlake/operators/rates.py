@@ -124,10 +124,12 @@ def rate_paths_min_hops(daily: DataFrame, max_hops: int | None = None) -> DataFr
 
     Breadth-first search as repeated joins of the frontier with the day's
     edges; each round adds the pairs first reached with one more hop.  The
-    number of rounds is bounded by the number of currencies.
+    number of rounds is bounded by the number of currencies.  Each round is
+    checkpointed to the shared folder, so the lineage stays short and a lost
+    executor does not replay earlier rounds.
     """
     edges = daily.select("day", F.col("currency_code").alias("a"), F.col("currency_code_with").alias("b")).distinct()
-    edges = edges.where(F.col("a") != F.col("b")).cache()
+    edges = edges.where(F.col("a") != F.col("b")).checkpoint(eager=True)
     if max_hops is None:
         nodes = edges.select(F.col("a").alias("c")).union(edges.select(F.col("b").alias("c")))
         max_hops = max(nodes.distinct().count() - 1, 1)
@@ -143,12 +145,12 @@ def rate_paths_min_hops(daily: DataFrame, max_hops: int | None = None) -> DataFr
             .join(reached.select("day", "a", "b"), ["day", "a", "b"], "left_anti")
             .withColumn("hops", F.lit(hop))
         )
-        step = step.cache()
+        step = step.checkpoint(eager=True)
         if step.isEmpty():
             break
         reached = reached.unionByName(step)
         frontier = step
-    dist = reached.cache()
+    dist = reached.checkpoint(eager=True)
     first = dist.select("day", "a", F.col("b").alias("m"), F.col("hops").alias("h1"))
     second = dist.select("day", F.col("a").alias("m"), "b", F.col("hops").alias("h2"))
     via = (

@@ -11,18 +11,19 @@ from pyspark.sql import types as T
 from remitlake.schemas import STAGED_TRANSACTION
 
 
-def write_by_day(rows: DataFrame, path: str, day_col: str, key: str, files_per_day: int = 8) -> None:
-    """Write ``rows`` partitioned by ``day_col``, each day spread over several files.
-
-    Rows are hashed on (day, bucket of key) so a busy day -- or one sender's
-    burst -- is written by ``files_per_day`` tasks, and sorted by key inside
-    each file for tight min/max statistics.  Overwrite is dynamic: only the
-    days present in ``rows`` are replaced.
+def write_by_day(rows: DataFrame, path: str, day_col: str, key: str, min_ranges: int = 8) -> None:
+    """Write ``rows`` partitioned by ``day_col``, a busy day spread over several files.
+
+    Rows are range-partitioned on (day, key) from a sample of the data, so
+    a day holding many rows -- or one sender's burst, whose operation ids
+    are random -- is cut into several key ranges written by different
+    tasks.  Each file holds a sorted key range, which gives tight min/max
+    statistics for key lookups.  Overwrite is dynamic: only the days present
+    in ``rows`` are replaced.
     """
-    bucket = F.pmod(F.xxhash64(key), F.lit(files_per_day))
-    n = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), files_per_day)
+    n = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), min_ranges)
     (
-        rows.repartition(n, F.col(day_col), bucket)
+        rows.repartitionByRange(n, F.col(day_col), F.col(key))
         .sortWithinPartitions(day_col, key)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -48,8 +48,10 @@ class DayTable:
     ):
         """``day_of`` maps a row to its day (a Column); ``key`` orders rows in files.
 
-        ``spread`` is how many files a day is split over, by a hash of the key,
-        so one busy day is written by several tasks.  ``base`` adopts an
+        Rows are range-partitioned on (day, key) from a sample, so a busy
+        day is cut into several key ranges and written by several tasks, and
+        each file holds a sorted key range.  ``spread`` is the minimum number
+        of ranges per write.  ``base`` adopts an
         existing, read-only table as the initial content: its rows count for
         every day no load has replaced yet, so nothing is copied up front.
         """
@@ -117,11 +119,10 @@ class DayTable:
         pending = f"{self.root}/pending/load={load}"
         day_rows = [(d,) for d in sorted(set(days))]
         self.spark.createDataFrame(day_rows, f"{self.day_column} date").coalesce(1).write.parquet(pending)
-        bucket = F.pmod(F.xxhash64(*[F.col(k) for k in self.key]), F.lit(self.spread))
         shaped = (
             rows.select(*[f.name for f in self.schema.fields])
             .withColumn(self.day_column, self.day_of)
-            .repartition(self.spread_partitions(), F.col(self.day_column), bucket)
+            .repartitionByRange(self.spread_partitions(), F.col(self.day_column), *[F.col(k) for k in self.key])
             .sortWithinPartitions(self.day_column, *self.key)
         )
         shaped.write.partitionBy(self.day_column).parquet(f"{self.segments}/load={load}")
