@@ -31,7 +31,7 @@ def overwrite_merge(target: DataFrame, updates: DataFrame, keys: list[str], colu
     return latest_per_key(tagged.select("_src", *columns), keys, ["_src", "sent_dttm", "object_id"]).select(*columns)
 
 
-def run_day_reference_mode(landed: DataFrame, staged_tx: DataFrame, staged_rates: DataFrame, day: dt.date) -> DataFrame:
+def legacy_daily_load(landed: DataFrame, staged_tx: DataFrame, staged_rates: DataFrame, day: dt.date) -> DataFrame:
     """Mart rows the older load would write for send day ``day``."""
     tx_batch = cap_batch(landed, day, TRANSACTION, EXTRACT_CAP).drop("rank")
     rate_batch = cap_batch(landed, day, CURRENCY, EXTRACT_CAP).drop("rank")

@@ -18,7 +18,6 @@ from remitlake.operators.merge import (
     RATE_ORDER,
     TRANSACTION_KEY,
     TRANSACTION_ORDER,
-    latest_per_key,
 )
 from remitlake.operators.payloads import CURRENCY, TRANSACTION, of_type, rate_fields, transaction_fields
 from remitlake.schemas import STAGED_RATE, STAGED_RATE_COLUMNS, STAGED_TRANSACTION, STAGED_TRANSACTION_COLUMNS

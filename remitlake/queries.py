@@ -480,10 +480,10 @@ def archive_by_age(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
     return archive.archive_by_age(t.staged_transactions, f"{new_work_dir(spark, 'archive')}/transactions", as_of)
 
 
-def run_day_reference_mode(spark: SparkSession, folder: str, day=None) -> DataFrame:
+def legacy_daily_load(spark: SparkSession, folder: str, day=None) -> DataFrame:
     """The older daily load reproduced: capped unordered extract, narrow rate key, send-day mart."""
     t = _tables(spark, folder)
-    return legacy.run_day_reference_mode(
+    return legacy.legacy_daily_load(
         t.landed_messages, t.staged_transactions, t.staged_rates, day or _last_send_day(t.landed_messages)
     )
 

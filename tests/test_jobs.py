@@ -18,8 +18,8 @@ from tests.helpers import rows_of
 @pytest.fixture(scope="module")
 def tables(spark, data_root):
     folder = f"{data_root}/sf0.001"
-    read = lambda n: spark.read.parquet(f"{folder}/{n}.parquet")  # noqa
-    return {n: read(n) for n in ["staged_transactions", "staged_rates", "landed_messages", "topic_records"]}
+    names = ["staged_transactions", "staged_rates", "landed_messages", "topic_records"]
+    return {n: spark.read.parquet(f"{folder}/{n}.parquet") for n in names}
 
 
 def _fresh(spark, scratch, tables, name):

@@ -14,8 +14,9 @@ from tests.helpers import norm_rows, normalise, rows_of
 
 @pytest.fixture(scope="module")
 def messages(spark, sf01):
-    t = lambda n: spark.read.parquet(f"{sf01}/{n}.parquet")  # noqa
-    msgs = lifecycle.one_per_message(current.message_transactions(t("landed_messages"), t("topic_records")))
+    landed = spark.read.parquet(f"{sf01}/landed_messages.parquet")
+    records = spark.read.parquet(f"{sf01}/topic_records.parquet")
+    msgs = lifecycle.one_per_message(current.message_transactions(landed, records))
     return [r.asDict() for r in msgs.collect()]
 
 
@@ -186,10 +187,10 @@ def test_stream_sessions_match_python(spark, sf01, messages):
                 first[m["operation_id"]] = key
     log_only = queries.stream_sender_sessions(spark, sf01)
     # The stream reads the log only; compare with the log's queued messages.
-    t = lambda n: spark.read.parquet(f"{sf01}/{n}.parquet")  # noqa
     from remitlake.operators.payloads import extract_transactions
 
-    log_msgs = extract_transactions(current.log_messages(t("topic_records"))).where("status = 'queued'").collect()
+    records = spark.read.parquet(f"{sf01}/topic_records.parquet")
+    log_msgs = extract_transactions(current.log_messages(records)).where("status = 'queued'").collect()
     firsts = {}
     for m in log_msgs:
         key = (m["transaction_dt"], m["account_number_from"])

@@ -7,7 +7,7 @@ import pytest
 
 from remitlake import queries
 from remitlake.operators import envelopes, payloads
-from tests import reference_rules as R
+from tests import row_rules as R
 from tests.helpers import normalise, rows_of
 
 FOLDERS = ["odd", "sf0.01"]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from remitlake import queries
 from remitlake.plans import current
-from tests import reference_rules as R
+from tests import row_rules as R
 from tests.helpers import norm_rows, normalise, rows_of
 
 
@@ -103,8 +103,8 @@ def test_forecast_covers_next_week(spark, folder):
     assert per and all(days == {last + dt.timedelta(n) for n in range(1, 8)} for days in per.values())
 
 
-def test_reference_mode_inflates_totals(spark, folder):
-    legacy = queries.run_day_reference_mode(spark, folder).collect()
+def test_legacy_load_inflates_totals(spark, folder):
+    legacy = queries.legacy_daily_load(spark, folder).collect()
     for r in legacy:
         assert r["amount_total"] % r["cnt_accounts_make_transactions"] == 0
     assert len({r["date_update"] for r in legacy}) <= 1

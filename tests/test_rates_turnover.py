@@ -5,10 +5,9 @@ import datetime as dt
 import decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from remitlake import queries
-from remitlake.operators import rates, turnover
+from remitlake.operators import turnover
 from tests.helpers import normalise, rows_of
 
 D = decimal.Decimal

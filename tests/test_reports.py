@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from remitlake import queries
 from remitlake.plans import archive
-from tests import reference_rules as R
+from tests import row_rules as R
 from tests.helpers import norm_rows, normalise, rows_of
 
 
