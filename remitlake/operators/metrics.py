@@ -158,3 +158,34 @@ WHERE NOT EXISTS (SELECT 1 FROM staged_rates r
                     AND CAST(r.date_update AS DATE) = CAST(t.transaction_dt AS DATE))
 GROUP BY 1, 2
 """
+
+
+def mart_drift(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Mart rows that differ between a stored mart and one computed from newer data.
+
+    ``status`` is 'only_stored' (the group would disappear), 'only_fresh' (a
+    new group) or 'changed'; equal rows are not listed.  Both inputs are one
+    row per (date_update, currency_from), so the full join is one-to-one.
+    """
+    keys = ["date_update", "currency_from"]
+    s = stored.select(*keys, F.col("amount_total").alias("stored_amount"), F.col("cnt_transactions").alias("stored_operations"))
+    f = fresh.select(*keys, F.col("amount_total").alias("fresh_amount"), F.col("cnt_transactions").alias("fresh_operations"))
+    both = s.join(f, keys, "full")
+    status = (
+        F.when(F.col("fresh_amount").isNull() & F.col("fresh_operations").isNull(), F.lit("only_stored"))
+        .when(F.col("stored_amount").isNull() & F.col("stored_operations").isNull(), F.lit("only_fresh"))
+        .otherwise(F.lit("changed"))
+    )
+    differs = ~F.col("stored_amount").eqNullSafe(F.col("fresh_amount")) | ~F.col("stored_operations").eqNullSafe(
+        F.col("fresh_operations")
+    )
+    return both.where(differs).select(
+        *keys,
+        "stored_amount",
+        "fresh_amount",
+        (F.coalesce("fresh_amount", F.lit(0)) - F.coalesce("stored_amount", F.lit(0))).alias("amount_delta"),
+        "stored_operations",
+        "fresh_operations",
+        (F.coalesce("fresh_operations", F.lit(0)) - F.coalesce("stored_operations", F.lit(0))).alias("operations_delta"),
+        status.alias("status"),
+    )

@@ -284,3 +284,34 @@ def turnover_forecast(converted: DataFrame, horizon_days: int = 7, weeks: int =
             F.coalesce(F.col("trend"), F.lit(1.0)).alias("trend"),
         )
     )
+
+
+def conversion_coverage(tx: DataFrame, daily: DataFrame, base: int = 840, max_age_days: int = 3) -> DataFrame:
+    """Per day and currency: operations, and whether they convert to ``base`` same-day or carried forward.
+
+    A (day, currency) group converts as a whole: it has a same-day rate to
+    the base, a rate at most ``max_age_days`` old, or none.  Only the small
+    rate tables and the per-group counts are joined.
+    """
+    to_base = daily.where(F.col("currency_code_with") == base)
+    same_day = to_base.select("day", "currency_code", F.lit(True).alias("_same"))
+    carried = rates_carry_forward(to_base, max_age_days).select("day", "currency_code", "age_days")
+    groups = tx.groupBy(F.to_date("transaction_dt").alias("day"), "currency_code").agg(
+        F.count(F.lit(1)).alias("operations")
+    )
+    is_base = F.col("currency_code") == base
+    same = is_base | F.coalesce(F.col("_same"), F.lit(False))
+    with_carry = is_base | F.col("age_days").isNotNull()
+    return (
+        groups.join(same_day, ["day", "currency_code"], "left")
+        .join(carried, ["day", "currency_code"], "left")
+        .select(
+            "day",
+            "currency_code",
+            "operations",
+            same.alias("rate_same_day"),
+            F.when(is_base, F.lit(0)).otherwise(F.col("age_days")).alias("rate_age_days"),
+            F.when(same, F.col("operations")).otherwise(F.lit(0)).alias("converted_same_day"),
+            F.when(with_carry, F.col("operations")).otherwise(F.lit(0)).alias("converted_with_carry"),
+        )
+    )

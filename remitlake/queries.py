@@ -547,3 +547,20 @@ def dedup_stream_watermark(spark: SparkSession, folder: str) -> DataFrame:
     stream = streaming.log_stream(spark, table_glob(folder, "topic_records"))
     streaming.write_stream_to_folder(streaming.dedup_with_watermark(stream), f"{root}/out", f"{root}/checkpoint")
     return spark.read.schema(ENVELOPE).parquet(f"{root}/out")
+
+
+# --- monitoring ------------------------------------------------------------------------
+
+
+def mart_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Mart rows a refresh from current state would change: how stale the stored mart is."""
+    t = _tables(spark, folder)
+    stored = metrics.global_metrics(t.staged_transactions, t.staged_rates)
+    fresh = metrics.global_metrics(_current(t), _current_rates(t))
+    return metrics.mart_drift(stored, fresh)
+
+
+def conversion_coverage(spark: SparkSession, folder: str, base: int = 840, max_age_days: int = 3) -> DataFrame:
+    """Per day and currency: can operations be converted to the base currency, and how."""
+    t = _tables(spark, folder)
+    return turnover.conversion_coverage(_current(t), _daily_rates(t), base, max_age_days)

@@ -115,3 +115,32 @@ def test_rate_semi_join_broadcasts_at_runtime(spark, folder):
     df.collect()
     final = df._jdf.queryExecution().executedPlan().toString()
     assert "isFinalPlan=true" in final and "BroadcastHashJoin" in final
+
+
+def test_mart_drift_lists_exactly_the_differences(spark, folder):
+    from remitlake.operators import metrics
+
+    t = {n: spark.read.parquet(f"{folder}/{n}.parquet") for n in ["staged_transactions", "staged_rates"]}
+    stored = {(r[0], r[1]): (r[2], r[3]) for r in metrics.global_metrics(t["staged_transactions"], t["staged_rates"]).collect()}
+    cur_tx = queries.current_transactions(spark, folder)
+    cur_rates = queries.current_rates(spark, folder)
+    fresh = {(r[0], r[1]): (r[2], r[3]) for r in metrics.global_metrics(cur_tx, cur_rates).collect()}
+    want = {k for k in set(stored) | set(fresh) if stored.get(k) != fresh.get(k)}
+    got = {(r["date_update"], r["currency_from"]): r for r in queries.mart_drift(spark, folder).collect()}
+    assert set(got) == want
+    for k, r in got.items():
+        assert r["status"] == ("only_stored" if k not in fresh else "only_fresh" if k not in stored else "changed")
+
+
+def test_conversion_coverage(spark, folder):
+    daily = {(r["day"], r["currency_code"]) for r in queries.rates_last_of_day(spark, folder).where("currency_code_with = 840").collect()}
+    groups = collections.Counter((r["transaction_dt"].date(), r["currency_code"]) for r in queries.current_transactions(spark, folder).collect())
+    got = {(r["day"], r["currency_code"]): r for r in queries.conversion_coverage(spark, folder).collect()}
+    assert set(got) == set(groups)
+    for (day, ccy), n in groups.items():
+        r = got[(day, ccy)]
+        same = ccy == 840 or (day, ccy) in daily
+        age = 0 if ccy == 840 else next((k for k in range(4) if (day - dt.timedelta(k), ccy) in daily), None)
+        assert r["operations"] == n and r["rate_same_day"] == same
+        assert r["converted_same_day"] == (n if same else 0)
+        assert r["converted_with_carry"] == (n if age is not None else 0)
