@@ -81,3 +81,19 @@ def test_watermark_dedup_drops_late_records(spark, tmp_path):
     # Within the allowance a redelivery is dropped; a first-seen id behind the
     # watermark still passes (Spark keeps no state that old to compare with).
     assert ids == ["a", "b", "c", "late"]
+
+
+def test_hourly_and_session_streams_survive_restart(spark, split_log, tmp_path):
+    from remitlake.operators import sessions
+
+    folder, records, root = split_log
+    whole = jobs.log_stream(spark, f"{root}/slice=[0123]/*.parquet")
+    hourly_once = jobs.hourly_turnover_stream(spark, whole, f"{tmp_path}/h1", f"{tmp_path}/h1c")
+    events_once = jobs.queued_events_stream(spark, jobs.log_stream(spark, f"{root}/slice=[0123]/*.parquet"), f"{tmp_path}/e1", f"{tmp_path}/e1c")
+    for slices in ([2, 0], [0, 1, 2, 3]):
+        hourly = jobs.hourly_turnover_stream(spark, _stream(spark, root, slices), f"{tmp_path}/h2", f"{tmp_path}/h2c")
+        events = jobs.queued_events_stream(spark, _stream(spark, root, slices), f"{tmp_path}/e2", f"{tmp_path}/e2c")
+    assert rows_of(hourly.read()) == rows_of(hourly_once.read())
+    once = sessions.sessions(events_once.read(), "account_number_from", "transaction_dt")
+    split = sessions.sessions(events.read(), "account_number_from", "transaction_dt")
+    assert rows_of(split) == rows_of(once)
