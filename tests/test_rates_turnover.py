@@ -204,3 +204,38 @@ def test_net_flow_and_chargebacks(spark, sf01, current_tx):
     want = sorted(((d, c, i, o, i - o, n) for (d, c), (i, o, n) in flows.items()), key=repr)
     got = rows_of(queries.net_flow_by_direction(spark, sf01), ["day", "currency_code", "incoming", "outgoing", "net", "operations"])
     assert got == want
+
+
+def test_rate_quality(spark, sf01, cur_rates, daily):
+    days = sorted({r["date_update"].date() for r in cur_rates})
+    pairs = {(r["currency_code"], r["currency_code_with"]) for r in cur_rates}
+    rows_by = collections.defaultdict(list)
+    for r in cur_rates:
+        rows_by[(r["date_update"].date(), r["currency_code"], r["currency_code_with"])].append(r["currency_code_div"])
+    want = set()
+    d = days[0]
+    while d <= days[-1]:
+        for a, b in pairs:
+            quotes = rows_by.get((d, a, b))
+            if not quotes:
+                want.add((d, a, b, "missing"))
+            elif any(q <= 0 for q in quotes):
+                want.add((d, a, b, "non_positive"))
+            if (d, a, b) in daily and (d, b, a) in daily:
+                if abs(daily[(d, a, b)][0] * daily[(d, b, a)][0] - 1) > D("0.02"):
+                    want.add((d, a, b, "inverse_mismatch"))
+        d += dt.timedelta(1)
+    got = {(r["day"], r["currency_code"], r["currency_code_with"], r["issue"]) for r in queries.rate_quality(spark, sf01).collect()}
+    assert got == want
+
+
+def test_sampled_estimate_is_consistent(spark, sf01, current_tx):
+    sizes = collections.Counter(
+        (t["transaction_dt"].date(), t["currency_code"]) for t in current_tx if t["status"] == "done"
+    )
+    rows = queries.sampled_turnover_estimate(spark, sf01, fraction=0.5).collect()
+    assert {(r["day"], r["currency_code"]): r["rows"] for r in rows} == dict(sizes)
+    for r in rows:
+        assert 0 <= r["sample_rows"] <= r["rows"] and r["ci_low"] <= r["estimate"] <= r["ci_high"]
+    sampled, total = sum(r["sample_rows"] for r in rows), sum(r["rows"] for r in rows)
+    assert abs(sampled / total - 0.5) < 0.05
