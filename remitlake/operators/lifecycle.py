@@ -55,23 +55,48 @@ def first_queued(messages: DataFrame) -> DataFrame:
     )
 
 
+def _log_bucket(v):
+    """Order-preserving bucket of a number: 16 buckets per doubling of |v|, sign kept."""
+    mag = F.floor(F.log2(F.abs(v)) * 16) + 10000
+    return F.when(v > 0, mag).when(v < 0, -mag).otherwise(F.lit(0)).cast("bigint")
+
+
 def nearest_rank(values: DataFrame, group: list[str], value: str, fractions: dict[str, float]) -> DataFrame:
     """Exact nearest-rank percentiles per group: smallest v with at least p of values <= v.
 
-    Values are first counted per (group, value), so the running count runs
-    over distinct values only, not over every row of a group.
+    No task orders a whole group.  Values are counted per distinct value,
+    then per log-scaled bucket; a running count over a group's buckets
+    (a few thousand at most) finds the bucket holding each target rank, and
+    only the distinct values of that one bucket are ordered to pick the
+    value.  Output: group columns, ``operations`` (group size), one column
+    per fraction and ``max_<value>``.
     """
-    counted = values.groupBy(*group, value).agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy(*group).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    ranked = counted.withColumn("_cum", F.sum("_c").over(w)).withColumn(
-        "_n", F.sum("_c").over(Window.partitionBy(*group))
-    )
-    aggs = [F.count(F.lit(1)).alias("_distinct_values")]
-    for name, p in fractions.items():
-        reached = F.col("_cum") >= F.ceil(F.col("_n") * F.lit(p))
-        aggs.append(F.min(F.when(reached, F.col(value))).alias(name))
-    aggs += [F.max("_n").alias("operations"), F.max(value).alias("max_" + value)]
-    return ranked.groupBy(*group).agg(*aggs).drop("_distinct_values")
+    counted = values.groupBy(*group, value).agg(F.count(F.lit(1)).alias("_c")).withColumn("_b", _log_bucket(F.col(value)))
+    per_bucket = counted.groupBy(*group, "_b").agg(F.sum("_c").alias("_bc"))
+    upto = Window.partitionBy(*group).orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
+    buckets = per_bucket.withColumn("_cum", F.sum("_bc").over(upto)).withColumn(
+        "_n", F.sum("_bc").over(Window.partitionBy(*group))
+    )
+    targets = buckets.select(
+        *group,
+        "_b",
+        "_n",
+        (F.col("_cum") - F.col("_bc")).alias("_before"),
+        "_cum",
+        F.explode(F.array(*[F.struct(F.lit(name).alias("_p"), F.lit(p).alias("_f")) for name, p in fractions.items()])).alias("_t"),
+    ).select(*group, "_b", "_n", "_before", "_cum", "_t._p", F.ceil(F.col("_n") * F.col("_t._f")).alias("_rank"))
+    targets = targets.where((F.col("_before") < F.col("_rank")) & (F.col("_rank") <= F.col("_cum")))
+    inside = Window.partitionBy(*group, "_p").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    picked = (
+        counted.join(targets, [*group, "_b"])
+        .withColumn("_run", F.col("_before") + F.sum("_c").over(inside))
+        .where(F.col("_run") >= F.col("_rank"))
+        .groupBy(*group, "_p")
+        .agg(F.min(value).alias("_v"))
+    )
+    wide = picked.groupBy(*group).pivot("_p", list(fractions)).agg(F.first("_v"))
+    totals = counted.groupBy(*group).agg(F.sum("_c").alias("operations"), F.max(value).alias("max_" + value))
+    return totals.join(wide, group).select(*group, "operations", *fractions, "max_" + value)
 
 
 def settlement_latency(messages: DataFrame) -> DataFrame:

@@ -240,3 +240,20 @@ def test_heavy_senders(spark, sf01):
             assert abs(got[acct] - share) <= 0.001
         if share < 0.005:
             assert acct not in got
+
+
+def test_nearest_rank_on_skewed_and_signed_values(spark):
+    import random
+
+    rnd = random.Random(5)
+    # Made-up values: one group much larger than the others, with repeats, zeros and negatives.
+    rows = [("hot", float(rnd.choice([rnd.randint(-50, 50), rnd.randint(0, 10**6)]))) for _ in range(5000)]
+    rows += [("small", v) for v in (3.0, -1.5, 0.0, 3.0, 7.25)]
+    rows += [("one", 42.0)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r["g"]: r for r in lifecycle.nearest_rank(df, ["g"], "v", {"p10": 0.1, "p50": 0.5, "p99": 0.99}).collect()}
+    for g in ("hot", "small", "one"):
+        vals = [v for k, v in rows if k == g]
+        assert got[g]["operations"] == len(vals) and got[g]["max_v"] == max(vals)
+        for name, p in (("p10", 0.1), ("p50", 0.5), ("p99", 0.99)):
+            assert got[g][name] == _nearest_rank(vals, p)
