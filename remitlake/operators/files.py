@@ -10,7 +10,7 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -116,16 +116,30 @@ def file_export_audit(lines: DataFrame) -> DataFrame:
     )
 
 
+def best_with_ties(rows: DataFrame, key: str, greatest: list[str], then_least: list[str]) -> DataFrame:
+    """Per ``key``: the row with the greatest ``greatest`` tuple, ties to the least ``then_least``.
+
+    Two grouped reductions instead of a window, so a key holding very many
+    rows is combined map-side rather than ordered in one task.
+    """
+    top = rows.groupBy(key).agg(F.max(F.struct(*greatest)).alias("_top"))
+    top = top.select(key, *[F.col(f"_top.{c}").alias(c) for c in greatest])
+    tied = rows.join(top, [key, *greatest], "left_semi")
+    rest = [c for c in rows.columns if c not in (key, *then_least)]
+    return (
+        tied.groupBy(key)
+        .agg(F.min(F.struct(*then_least, *rest)).alias("_w"))
+        .select(key, "_w.*")
+        .select(*rows.columns)
+    )
+
+
 def latest_file_report(valid: DataFrame) -> DataFrame:
     """Per operation, the file line with the greatest (transaction_dt, exported_at).
 
-    Ties keep the smallest (file_name, line_no).  The window is partitioned
-    by operation id, which has a handful of lines each.
+    Ties keep the smallest (file_name, line_no).
     """
-    w = Window.partitionBy("operation_id").orderBy(
-        F.col("transaction_dt").desc(), F.col("exported_at").desc(), "file_name", "line_no"
-    )
-    return valid.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+    return best_with_ties(valid, "operation_id", ["transaction_dt", "exported_at"], ["file_name", "line_no"])
 
 
 def consolidate_feeds(current_tx: DataFrame, valid_file_lines: DataFrame) -> DataFrame:
@@ -144,15 +158,10 @@ def consolidate_feeds(current_tx: DataFrame, valid_file_lines: DataFrame) -> Dat
     files = valid_file_lines.select(
         *TRANSACTION_FIELDS, F.col("exported_at").alias("_time"), F.lit("files").alias("feed"), "file_name", "line_no"
     )
-    w = Window.partitionBy("operation_id").orderBy(
-        F.col("transaction_dt").desc(), F.col("_time").desc(), F.col("feed").desc(), "file_name", "line_no"
-    )
-    return (
-        messages.unionByName(files)
-        .withColumn("_rn", F.row_number().over(w))
-        .where(F.col("_rn") == 1)
-        .select(*TRANSACTION_FIELDS, "feed")
+    best = best_with_ties(
+        messages.unionByName(files), "operation_id", ["transaction_dt", "_time", "feed"], ["file_name", "line_no"]
     )
+    return best.select(*TRANSACTION_FIELDS, "feed")
 
 
 def reconcile_feeds(current_tx: DataFrame, valid_file_lines: DataFrame) -> DataFrame:

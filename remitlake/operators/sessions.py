@@ -1,9 +1,10 @@
 """Activity sessions: runs of events per account separated by more than a gap.
 
 A plain window over each account would put an aggregator account's whole
-history into one task.  Sessions are instead built per (account, day) and
-then joined across day boundaries using one summary row per (account, day),
-so the largest window holds one account's days, not its events.
+history into one task.  Sessions are instead built per (account, hour) and
+then joined across hour boundaries using one summary row per (account,
+hour), so the largest window holds one account's events of one hour, or one
+account's active hours -- never its whole history.
 """
 
 from __future__ import annotations
@@ -17,9 +18,9 @@ def sessions(events: DataFrame, account: str, ts: str, gap_minutes: int = 30) ->
     gap = gap_minutes * 60 * 1_000_000
     micros = F.unix_micros(F.col(ts).cast("timestamp"))
     ev = events.select(F.col(account).alias("acct"), F.col(ts).alias("ts"), micros.alias("us")).withColumn(
-        "day", F.to_date("ts")
+        "day", F.date_trunc("hour", F.col("ts").cast("timestamp"))
     )
-    # 1. Sessions inside each (account, day).
+    # 1. Sessions inside each (account, hour); "day" below names that hour bucket.
     in_day = Window.partitionBy("acct", "day").orderBy("us")
     local = (
         ev.withColumn("_new", F.coalesce(F.col("us") - F.lag("us").over(in_day) > gap, F.lit(True)))
@@ -33,7 +34,7 @@ def sessions(events: DataFrame, account: str, ts: str, gap_minutes: int = 30) ->
             F.count(F.lit(1)).alias("n"),
         )
     )
-    # 2. Per (account, day): does its first session continue the previous active day's last one?
+    # 2. Per (account, hour): does its first session continue the previous active hour's last one?
     per_day = local.groupBy("acct", "day").agg(
         F.count(F.lit(1)).alias("sessions"),
         F.min("start_us").alias("first_us"),
@@ -50,6 +51,7 @@ def sessions(events: DataFrame, account: str, ts: str, gap_minutes: int = 30) ->
         "anchor", F.last("_own", ignorenulls=True).over(by_day.rowsBetween(Window.unboundedPreceding, 0))
     ).withColumn("prev_anchor", F.lag("anchor").over(by_day))
     # 3. Each local session's global start, then fold sessions sharing it.
+    #    (A gap day between buckets is always longer than the session gap.)
     first_of_day = F.col("_sid") == 1
     start = F.when(first_of_day & F.col("continues"), F.col("prev_anchor")).otherwise(F.col("start"))
     return (
