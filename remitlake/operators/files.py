@@ -194,18 +194,18 @@ def reconcile_feeds(current_tx: DataFrame, valid_file_lines: DataFrame) -> DataF
     )
 
 
-@F.pandas_udf(T.StringType())
-def normalise_country(spelling: pd.Series) -> pd.Series:
-    """NFC form, surrounding white space removed, full Unicode lower case."""
-    return spelling.map(lambda s: None if s is None else unicodedata.normalize("NFC", s).strip().lower())
-
-
 def country_spellings(staged: DataFrame, file_lines: DataFrame) -> DataFrame:
     """Every raw country spelling with its normalised name and row count.
 
     Rows are counted per spelling first; the Python normaliser then runs
     only over distinct spellings, a handful of values.
     """
+    # Defined here so the function travels to Python workers by value.
+    @F.pandas_udf(T.StringType())
+    def normalise_country(spelling: pd.Series) -> pd.Series:
+        """NFC form, surrounding white space removed, full Unicode lower case."""
+        return spelling.map(lambda s: None if s is None else unicodedata.normalize("NFC", s).strip().lower())
+
     counts = (
         staged.select(F.lit("staged").alias("source"), F.col("country").alias("spelling"))
         .unionByName(file_lines.select(F.lit("files").alias("source"), F.col("country").alias("spelling")))
