@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 
 from remitlake.functions.parsing import (
     canonical_uuid,
+    json_candidate,
     one_row,
     rate_decimal,
     strict_int,
     strict_long,
     wall_clock,
-    with_json_object,
 )
 from remitlake.schemas import RATE_FIELDS, TRANSACTION_FIELDS
 
@@ -60,16 +60,27 @@ def _rate_parsers(f: Column) -> dict[str, Column]:
     }
 
 
-def _typed(df: DataFrame, text_schema: str, parsers, raw_names: dict[str, str]) -> DataFrame:
-    """Add typed fields plus ``reasons`` (sorted; empty when the row is valid).
+_EXPRESSIONS: dict = {}
+
 
-    The payload is unwrapped and parsed once per row; the typed values and
-    reasons are produced by a generator so later filters on ``reasons``
-    stay above the parse.
+def _built_once(kind: str, build):
+    """Build a set of column expressions once per SparkContext and reuse it.
+
+    Columns are unresolved expression trees, valid in any DataFrame with the
+    referenced columns; building them once saves thousands of JVM calls per
+    query plan.
     """
-    parsed = df.transform(lambda d: with_json_object(d, "payload", "_obj")).withColumn(
-        "_f", F.from_json(F.col("_obj"), text_schema)
-    )
+    from pyspark import SparkContext
+
+    key = (kind, id(SparkContext._active_spark_context))
+    if key not in _EXPRESSIONS:
+        _EXPRESSIONS[key] = build()
+    return _EXPRESSIONS[key]
+
+
+def _typed_expressions(text_schema: str, parsers, raw_names: dict[str, str]):
+    candidate = json_candidate(F.col("payload"))
+    obj = F.when(F.json_object_keys(F.col("_cand")).isNotNull(), F.col("_cand"))
     f = F.col("_f")
     typed = parsers(f)
     checks = []
@@ -82,17 +93,34 @@ def _typed(df: DataFrame, text_schema: str, parsers, raw_names: dict[str, str])
         F.array_sort(F.array_compact(F.array(*checks)))
     )
     fields = F.struct(*[v.alias(n) for n, v in typed.items()], reasons.alias("reasons"))
-    return parsed.select(*df.columns, one_row(fields))
+    return candidate, obj, F.from_json(F.col("_obj"), text_schema), one_row(fields)
+
+
+def _typed(df: DataFrame, kind: str, text_schema: str, parsers, raw_names: dict[str, str]) -> DataFrame:
+    """Add typed fields plus ``reasons`` (sorted; empty when the row is valid).
+
+    The payload is unwrapped and parsed once per row (each step in its own
+    projection); the typed values and reasons are produced by a generator
+    so later filters on ``reasons`` stay above the parse.
+    """
+    candidate, obj, parsed, fields = _built_once(kind, lambda: _typed_expressions(text_schema, parsers, raw_names))
+    staged = (
+        df.withColumn("_cand", candidate)
+        .withColumn("_obj", obj)
+        .drop("_cand")
+        .withColumn("_f", parsed)
+    )
+    return staged.select(*df.columns, fields)
 
 
 def transaction_fields(messages: DataFrame) -> DataFrame:
     """Messages plus the nine typed transaction fields and ``reasons``."""
-    return _typed(messages, _TX_TEXT_SCHEMA, _transaction_parsers, {})
+    return _typed(messages, "transaction", _TX_TEXT_SCHEMA, _transaction_parsers, {})
 
 
 def rate_fields(messages: DataFrame) -> DataFrame:
     """Messages plus the four typed rate fields and ``reasons``."""
-    return _typed(messages, _RATE_TEXT_SCHEMA, _rate_parsers, {"currency_code_div": "currency_with_div"})
+    return _typed(messages, "rate", _RATE_TEXT_SCHEMA, _rate_parsers, {"currency_code_div": "currency_with_div"})
 
 
 def of_type(messages: DataFrame, tag: str) -> DataFrame:

@@ -54,9 +54,12 @@ class Tables:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self._read: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
-        df = read_table(self.spark, self.folder, name)
-        return spread_for_cpu(df) if name in PARSE_HEAVY else df
+        if name not in self._read:
+            df = read_table(self.spark, self.folder, name)
+            self._read[name] = spread_for_cpu(df) if name in PARSE_HEAVY else df
+        return self._read[name]
