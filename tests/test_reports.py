@@ -238,3 +238,26 @@ def test_upsert_metrics_keeps_unmatched_rows(spark, sf01):
     keys = ["date_update", "currency_from"]
     assert merged.count() == merged.select(*keys).distinct().count()
     assert target.join(merged, keys, "left_anti").count() == 0
+
+
+def test_hot_day_is_written_by_several_tasks(spark, scratch):
+    import os
+
+    base = dt.datetime(2025, 4, 1, 12)
+    # Made-up rows: one day holds almost everything, as an aggregator's busy day would.
+    rows = [
+        (f"{i:08x}-0000-4000-8000-000000000000", 9100000001, 1, 643, "russia", "done", "sbp_outgoing", i,
+         base if i % 50 else base + dt.timedelta(days=1 + i % 3), base.replace(tzinfo=dt.timezone.utc), f"m{i}")
+        for i in range(4000)
+    ]
+    from remitlake.schemas import STAGED_TRANSACTION
+
+    staged = spark.createDataFrame(rows, STAGED_TRANSACTION)
+    back = archive.write_staging_by_day(staged, f"{scratch}/hot")
+    hot_dir = f"{scratch}/hot/day=2025-04-01"
+    files = [f for f in os.listdir(hot_dir) if f.endswith(".parquet")]
+    assert len(files) > 1
+    for f in files:
+        ids = [r[0] for r in spark.read.parquet(f"{hot_dir}/{f}").select("operation_id").collect()]
+        assert ids == sorted(ids)
+    assert back.count() == len(rows)
