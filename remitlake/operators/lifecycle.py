@@ -255,3 +255,27 @@ def sender_concentration(tx: DataFrame) -> DataFrame:
             F.when(total != 0, F.col("_sq") / (total.cast("double") * total.cast("double"))).alias("hhi"),
         )
     )
+
+
+def status_transitions(messages: DataFrame) -> DataFrame:
+    """Per day and status change: how many operations moved, and how long the step took.
+
+    Each operation's messages are ordered by (transaction_dt, sent_dttm,
+    object_id); a transition is a message whose status differs from the
+    previous message's.  The window holds one operation's messages only.
+    ``day`` is the date of the later message.
+    """
+    by_op = Window.partitionBy("operation_id").orderBy("transaction_dt", "sent_dttm", "object_id")
+    steps = (
+        messages.select("operation_id", "transaction_dt", "sent_dttm", "object_id", "status")
+        .withColumn("from_status", F.lag("status").over(by_op))
+        .withColumn("_prev_dt", F.lag("transaction_dt").over(by_op))
+        .where(F.col("from_status").isNotNull() & (F.col("from_status") != F.col("status")))
+    )
+    seconds = (
+        F.unix_micros(F.col("transaction_dt").cast("timestamp")) - F.unix_micros(F.col("_prev_dt").cast("timestamp"))
+    ) / 1e6
+    return (
+        steps.groupBy(F.to_date("transaction_dt").alias("day"), "from_status", F.col("status").alias("to_status"))
+        .agg(F.count(F.lit(1)).alias("transitions"), F.avg(seconds).alias("avg_seconds"), F.max(seconds).alias("max_seconds"))
+    )

@@ -564,3 +564,8 @@ def conversion_coverage(spark: SparkSession, folder: str, base: int = 840, max_a
     """Per day and currency: can operations be converted to the base currency, and how."""
     t = _tables(spark, folder)
     return turnover.conversion_coverage(_current(t), _daily_rates(t), base, max_age_days)
+
+
+def status_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day, how many operations moved from one status to the next, and how long it took."""
+    return lifecycle.status_transitions(_messages(_tables(spark, folder)))

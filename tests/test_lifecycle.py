@@ -257,3 +257,19 @@ def test_nearest_rank_on_skewed_and_signed_values(spark):
         assert got[g]["operations"] == len(vals) and got[g]["max_v"] == max(vals)
         for name, p in (("p10", 0.1), ("p50", 0.5), ("p99", 0.99)):
             assert got[g][name] == _nearest_rank(vals, p)
+
+
+def test_status_transitions(spark, sf01, messages):
+    by_op = collections.defaultdict(list)
+    for m in messages:
+        by_op[m["operation_id"]].append(m)
+    agg = collections.defaultdict(list)
+    for ms in by_op.values():
+        ms.sort(key=_order)
+        for prev, cur in zip(ms, ms[1:]):
+            if prev["status"] != cur["status"]:
+                agg[(cur["transaction_dt"].date(), prev["status"], cur["status"])].append(
+                    (cur["transaction_dt"] - prev["transaction_dt"]).total_seconds()
+                )
+    want = norm_rows((d, a, b, len(v), sum(v) / len(v), max(v)) for (d, a, b), v in agg.items())
+    assert rows_of(queries.status_transitions(spark, sf01)) == want
