@@ -42,9 +42,28 @@ class Warehouse:
         self.rates.base = staged_rates
         self.mart.base = global_metrics(staged_transactions, staged_rates)
 
+    def stale_mart_days(self) -> set:
+        """Days whose staging was rewritten after their mart rows were.
+
+        Load ids increase with time and the mart of a day is always written
+        after its staging, so a staging load newer than the day's mart load
+        means a refresh was interrupted; the next refresh picks those days up.
+        """
+        mart = self.mart.committed_loads()
+        stale = set()
+        for table in (self.transactions, self.rates):
+            for day, load in table.committed_loads().items():
+                if day not in mart or mart[day] < load:
+                    stale.add(day)
+        return stale
+
     def refresh_mart(self, tx_days: list, rate_days: list) -> list:
-        """Recompute the mart rows of the changed days, dropping groups that emptied."""
-        days = sorted(set(tx_days) | set(rate_days))
+        """Recompute the mart rows of the changed days (and of interrupted refreshes).
+
+        Old rows of those days are replaced as a whole, so groups that
+        emptied disappear.
+        """
+        days = sorted(set(tx_days) | set(rate_days) | self.stale_mart_days())
         if not days:
             return days
         tx = self.transactions.read_days(days).drop("day")

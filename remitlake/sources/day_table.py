@@ -80,6 +80,12 @@ class DayTable:
         man = self.spark.read.schema(f"{self.day_column} date, load string").parquet(self.manifest)
         return man.groupBy(self.day_column).agg(F.max("load").alias("load"))
 
+    def committed_loads(self) -> dict:
+        """{day: load id} of every committed day (bounded by the calendar)."""
+        if not self.exists():
+            return {}
+        return {r[0]: r[1] for r in self.committed_days().collect()}
+
     def read(self) -> DataFrame:
         """Current rows with the day column appended."""
         full = T.StructType(

@@ -124,3 +124,32 @@ def test_send_day_filter_reaches_the_scan(spark, data_root):
 def test_stream_chain_equals_batch_chain(spark, data_root):
     folder = f"{data_root}/sf0.001"
     assert rows_of(queries.stream_mart_refresh(spark, folder)) == rows_of(queries.end_to_end_mart(spark, folder))
+
+
+def test_interrupted_refresh_is_repaired_next_run(spark, scratch, tables):
+    """Staging committed, mart not refreshed (a crash): the next run refreshes those days too."""
+    landed = tables["landed_messages"]
+    days = _send_days(landed)
+    wh = _fresh(spark, scratch, tables, "crash")
+    wh.load_day(landed, days[-1])  # staging written, mart refresh never ran
+    mart = daily.run_day(wh, landed, days[-2])
+    full = metrics.global_metrics(wh.transactions.read().drop("day"), wh.rates.read().drop("day"))
+    assert rows_of(mart) == rows_of(full)
+    again = Warehouse(spark, f"{scratch}/crash")
+    again.initialise(tables["staged_transactions"], tables["staged_rates"])
+    assert rows_of(daily.run_day(again, landed, days[-1])) == rows_of(full)
+
+
+def test_command_line_daily_run(spark, scratch, data_root):
+    from remitlake.__main__ import main, query_names
+
+    assert {"global_metrics", "run_day", "status_transitions"} <= set(query_names())
+    folder = f"{data_root}/sf0.001"
+    main(["run-day", "--tables", folder, "--warehouse", f"{scratch}/cli", "--day", "2025-04-07"])
+    main(["run-day", "--tables", folder, "--warehouse", f"{scratch}/cli", "--day", "2025-04-07"])
+    wh = Warehouse(spark, f"{scratch}/cli")
+    staged_tx = spark.read.parquet(f"{folder}/staged_transactions.parquet")
+    staged_rates = spark.read.parquet(f"{folder}/staged_rates.parquet")
+    wh.initialise(staged_tx, staged_rates)
+    full = metrics.global_metrics(wh.transactions.read().drop("day"), wh.rates.read().drop("day"))
+    assert rows_of(wh.mart_rows()) == rows_of(full)
