@@ -74,8 +74,9 @@ def approx_heavy_senders(records: DataFrame, report_share: float = 0.0075) -> Da
         F.when(key.rlike("^[0-9]+$"), key.try_cast("bigint")).alias("account_number_from")
     ).where(F.col("account_number_from").isNotNull())
     counts = keyed.groupBy("account_number_from").agg(F.count(F.lit(1)).alias("n"))
-    # The total is a scalar subquery of the same plan: the log is scanned for it within this query.
-    total = keyed.agg(F.count(F.lit(1))).scalar()
+    # The total sums the per-sender counts in a scalar subquery that reuses their shuffle,
+    # so the log is scanned once.
+    total = counts.agg(F.sum("n")).scalar()
     return counts.select("account_number_from", (F.col("n") / total).alias("share_est")).where(
         F.col("share_est") >= report_share
     )
