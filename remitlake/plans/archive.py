@@ -71,3 +71,10 @@ def archive_by_age(staged: DataFrame, path: str, as_of: dt.date | None = None) -
 def read_day(spark: SparkSession, path: str, day: dt.date) -> DataFrame:
     """One day of a day-partitioned folder; the filter prunes the other partitions."""
     return spark.read.schema(staged_by_day_layout()).parquet(path).where(F.col("day") == F.lit(day))
+
+
+# Reference SQL (DuckDB dialect) for the by-day layout read back: every staged row plus its day.
+STAGING_BY_DAY_SQL = """
+SELECT *, CAST(transaction_dt AS DATE) AS day
+FROM staged_transactions
+"""

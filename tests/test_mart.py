@@ -79,6 +79,14 @@ def test_matches_reference_sql(spark, sf01, name, sql):
     assert rows_of(df) == expected
 
 
+def test_by_day_layout_matches_reference_sql(spark, sf01):
+    from remitlake.plans import archive
+
+    df = queries.write_staging_by_day(spark, sf01)
+    expected = duckdb_rows(sf01, ["staged_transactions"], archive.STAGING_BY_DAY_SQL, df.columns)
+    assert rows_of(df) == expected
+
+
 def test_mart_groups_partition_staging(spark, sf01):
     """Mart groups and dropped groups together cover every (day, currency) exactly once."""
     kept = queries.global_metrics(spark, sf01).select(F.col("date_update").alias("day"), F.col("currency_from").alias("currency_code"))
