@@ -108,9 +108,23 @@ def dedup_messages(envelopes: DataFrame, key: str = "object_id") -> DataFrame:
     )
 
 
+def not_yet_in(rows: DataFrame, existing: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows whose key is not in ``existing`` -- without shuffling ``existing``.
+
+    A plain anti-join can only broadcast its right side, so a small batch
+    against a large table would shuffle the table.  Instead the batch's keys
+    (small) filter the table's key columns through a semi-join that
+    broadcasts them, and the batch is then anti-joined with the few keys
+    found.  The result is the same.
+    """
+    incoming = rows.select(*keys).distinct()
+    found = existing.select(*keys).join(incoming, keys, "left_semi")
+    return rows.join(found, keys, "left_anti")
+
+
 def new_messages(envelopes: DataFrame, landed: DataFrame, key: str = "object_id") -> DataFrame:
     """Envelopes whose id is not in the landing table yet (replay-safe append)."""
-    return envelopes.join(landed.select(key), key, "left_anti")
+    return not_yet_in(envelopes, landed, [key])
 
 
 def redelivery_report(envelopes_with_ts: DataFrame) -> DataFrame:

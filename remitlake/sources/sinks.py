@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from remitlake.operators.envelopes import not_yet_in
+
 
 def write_quarantine(rows: DataFrame, path: str, keys: list[str]) -> DataFrame:
     """Append rejected rows not already in the quarantine folder; return the folder's rows.
@@ -12,7 +14,7 @@ def write_quarantine(rows: DataFrame, path: str, keys: list[str]) -> DataFrame:
     """
     spark = rows.sparkSession
     existing = _read_if_exists(spark, path, rows.schema)
-    fresh = rows if existing is None else rows.join(existing.select(*keys), keys, "left_anti")
+    fresh = rows if existing is None else not_yet_in(rows, existing, keys)
     fresh.write.mode("append").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
