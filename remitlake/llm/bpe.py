@@ -150,10 +150,10 @@ def tokenize(docs: DataFrame, path: str | None = None) -> DataFrame:
 
 
 def digests(docs: DataFrame, path: str | None = None) -> DataFrame:
-    """``doc_id``, ``n_tokens`` and digests of the encoded and the decoded form of every document."""
+    """``doc_id``, ``n_tokens``, ``ids`` and digests of the encoded and the decoded form of every document."""
     path = path or tokenizer_path()
 
-    @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+    @F.pandas_udf("n_tokens long, ids array<int>, ids_sha256 string, decoded_sha256 string")
     def digest(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         tokenizer = load(path)
         for texts in batches:
@@ -161,6 +161,7 @@ def digests(docs: DataFrame, path: str | None = None) -> DataFrame:
             back = tokenizer.decode_batch([ids.tolist() for ids in made], skip_special_tokens=False)
             yield pd.DataFrame({
                 "n_tokens": [len(ids) for ids in made],
+                "ids": [ids.view("<i4") for ids in made],
                 "ids_sha256": [hashlib.sha256(ids.tobytes()).hexdigest() for ids in made],
                 "decoded_sha256": [hashlib.sha256(t.encode()).hexdigest() for t in back],
             })
@@ -170,4 +171,4 @@ def digests(docs: DataFrame, path: str | None = None) -> DataFrame:
 
 def tokenize_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Encode and decode all documents of a folder."""
-    return digests(read_documents(spark, folder))
+    return digests(read_documents(spark, folder)).drop("ids")
