@@ -8,17 +8,41 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from remitlake.llm import mixing
+from remitlake.llm import bpe, lines, mixing, quality, simhash
 from remitlake.session import new_work_dir
 
 
+def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Drop documents that fail the quality rules, and lines that their source repeats everywhere."""
+    return quality.clean(docs)
+
+
+def line_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Keep one occurrence of each line, counting nearly equal lines as one."""
+    return lines.deduplicate(docs)
+
+
+def near_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Keep one document of each group with nearly equal SimHash fingerprints."""
+    return simhash.deduplicate(docs)
+
+
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop and repeat documents so that every source supplies its target share of words."""
     return mixing.mix(docs)
 
 
+def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Token ids of every document, with digests that prove the round trip."""
+    return bpe.digests(docs)
+
+
 STAGES = [
+    ("quality rules", quality_rules),
+    ("line dedup", line_dedup),
+    ("near dedup", near_dedup),
     ("mix sources", mix_sources),
+    ("encode", encode),
 ]
 
 
