@@ -12,17 +12,17 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Accepted shapes of the text inputs.
-INTEGER_TEXT = r"^-?[0-9]+$"
-NUMBER_TEXT = r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
-UUID_DASHED = r"^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$"
-UUID_BARE = r"^[0-9a-f]{32}$"
+# Accepted shapes of the text inputs; \z is the very end ($ also matches before a last newline).
+INTEGER_TEXT = r"^-?[0-9]+\z"
+NUMBER_TEXT = r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
+UUID_DASHED = r"^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}\z"
+UUID_BARE = r"^[0-9a-f]{32}\z"
 # Envelope send time: date, 'T' or space, time, up to six fraction digits,
 # optional 'Z' or +hh:mm / -hh:mm offset.
-INSTANT_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?$"
-ZONE_SUFFIX = r"(Z|[+-][0-9]{2}:[0-9]{2})$"
+INSTANT_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?\z"
+ZONE_SUFFIX = r"(Z|[+-][0-9]{2}:[0-9]{2})\z"
 # Payload wall-clock time: the zone suffix, if any, is ignored.
-WALL_CLOCK_TEXT = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[T ]([0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?)(Z|[+-][0-9]{2}(:?[0-9]{2})?)?$"
+WALL_CLOCK_TEXT = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[T ]([0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?)(Z|[+-][0-9]{2}(:?[0-9]{2})?)?\z"
 
 
 def _try_cast(c: Column, sql_type: str) -> Column:
@@ -85,6 +85,23 @@ def json_candidate(c: Column) -> Column:
     return F.when(text.startswith('"'), F.trim(unwrapped)).otherwise(text)
 
 
+def strict_json(text: Column) -> Column:
+    """A text that is one JSON object, and nothing after it, as a variant; else null.
+
+    The parser stops after the first value, so the text is parsed as the only
+    element of an array: anything that follows the object breaks the array.
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    alone = F.rtrim(text).endswith("}") & F.try_variant_get(wrapped, "$[1]", "variant").isNull()
+    found = F.try_variant_get(wrapped, "$[0]", "variant")
+    return F.when(alone & F.schema_of_variant(found).startswith("OBJECT"), found)
+
+
+def is_json_string(document: Column, field: str) -> Column:
+    """Whether a field of a parsed JSON object is a string (not a number, boolean or object)."""
+    return F.schema_of_variant(F.try_variant_get(document, f"$.{field}", "variant")) == "STRING"
+
+
 def json_object_text(c: Column) -> Column:
     """JSON text of an object, also when it arrives as a JSON string holding one.
 

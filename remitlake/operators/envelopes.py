@@ -10,18 +10,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from remitlake.functions.parsing import canonical_json, iso_instant, one_row
+from remitlake.functions.parsing import canonical_json, is_json_string, iso_instant, one_row, strict_json
 
 ENVELOPE_TEXT_SCHEMA = "object_id string, object_type string, sent_dttm string, payload string"
 ENVELOPE_COLUMNS = ["object_id", "object_type", "sent_dttm", "payload"]
 
 
-def value_text(value: Column) -> Column:
-    """Decoded record text when it is a JSON object, else null."""
-    text = value.cast("string")
-    return F.when(F.json_object_keys(text).isNotNull(), text)
-
-
 def with_envelope(records: DataFrame) -> DataFrame:
     """Add the four envelope fields (all null when the record is unreadable).
 
@@ -29,13 +23,19 @@ def with_envelope(records: DataFrame) -> DataFrame:
     later filter on its fields does not copy the parse into the scan's
     predicate, and no field re-parses the text.
     """
-    env = F.from_json(F.col("_text"), ENVELOPE_TEXT_SCHEMA)
-    parsed = records.withColumn("_text", value_text(F.col("value"))).select(*records.columns, one_row(env))
+    text = F.when(F.col("_document").isNotNull(), F.col("value").cast("string"))
+    parsed = records.withColumn("_document", strict_json(F.col("value").cast("string"))).select(
+        *records.columns, "_document", one_row(F.from_json(text, ENVELOPE_TEXT_SCHEMA))
+    )
+
+    def string(name: str) -> Column:
+        return F.when(is_json_string(F.col("_document"), name), F.col(name))
+
     return parsed.select(
         *records.columns,
-        "object_id",
-        "object_type",
-        iso_instant(F.col("sent_dttm")).alias("sent_dttm"),
+        string("object_id").alias("object_id"),
+        string("object_type").alias("object_type"),
+        iso_instant(string("sent_dttm")).alias("sent_dttm"),
         "payload",
     )
 
@@ -135,7 +135,7 @@ def redelivery_report(envelopes_with_ts: DataFrame) -> DataFrame:
     payload is compared in a canonical key-sorted form.
     """
     copy = F.struct(
-        F.col("object_type"), F.col("sent_dttm"), canonical_json(F.col("payload")).alias("p"),
+        F.col("object_type"), F.col("sent_dttm"), F.coalesce(canonical_json(F.col("payload")), F.col("payload")).alias("p"),
         F.col("payload").isNull().alias("pnull"),
     )
     return (
@@ -162,7 +162,7 @@ def redelivery_report(envelopes_with_ts: DataFrame) -> DataFrame:
 
 def topic_partition_audit(records: DataFrame) -> DataFrame:
     """Per log partition: volume, offsets, broken and unkeyed records, time range."""
-    text = value_text(F.col("value"))
+    text = F.when(strict_json(F.col("value").cast("string")).isNotNull(), F.col("value").cast("string"))
     object_id = F.from_json(text, "object_id string").getField("object_id")
     per_partition = (
         records.select("topic", "partition", "offset", "key", "timestamp", text.alias("_text"), object_id.alias("_id"))

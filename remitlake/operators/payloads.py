@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 
 from remitlake.functions.parsing import (
     canonical_uuid,
+    is_json_string,
     json_candidate,
     one_row,
     rate_decimal,
     strict_int,
+    strict_json,
     strict_long,
     wall_clock,
 )
@@ -33,8 +35,10 @@ _TX_TEXT_SCHEMA = ", ".join(f"{n} string" for n in TRANSACTION_FIELDS)
 _RATE_TEXT_SCHEMA = "date_update string, currency_code string, currency_code_with string, currency_with_div string"
 
 
-def _text_field(raw: Column, limit: int) -> Column:
-    return F.when(F.char_length(raw) <= limit, raw)
+def _text_field(fields: Column, name: str) -> Column:
+    """A field that is a JSON string and not too long; else null."""
+    fits = F.char_length(fields[name]) <= TEXT_LIMITS[name]
+    return F.when(is_json_string(F.col("_document"), name) & fits, fields[name])
 
 
 def _transaction_parsers(f: Column) -> dict[str, Column]:
@@ -43,9 +47,9 @@ def _transaction_parsers(f: Column) -> dict[str, Column]:
         "account_number_from": strict_long(f["account_number_from"]),
         "account_number_to": strict_long(f["account_number_to"]),
         "currency_code": strict_int(f["currency_code"]),
-        "country": _text_field(f["country"], TEXT_LIMITS["country"]),
-        "status": _text_field(f["status"], TEXT_LIMITS["status"]),
-        "transaction_type": _text_field(f["transaction_type"], TEXT_LIMITS["transaction_type"]),
+        "country": _text_field(f, "country"),
+        "status": _text_field(f, "status"),
+        "transaction_type": _text_field(f, "transaction_type"),
         "amount": strict_long(f["amount"]),
         "transaction_dt": wall_clock(f["transaction_dt"]),
     }
@@ -60,27 +64,9 @@ def _rate_parsers(f: Column) -> dict[str, Column]:
     }
 
 
-_EXPRESSIONS: dict = {}
-
-
-def _built_once(kind: str, build):
-    """Build a set of column expressions once per SparkContext and reuse it.
-
-    Columns are unresolved expression trees, valid in any DataFrame with the
-    referenced columns; building them once saves thousands of JVM calls per
-    query plan.
-    """
-    from pyspark import SparkContext
-
-    key = (kind, id(SparkContext._active_spark_context))
-    if key not in _EXPRESSIONS:
-        _EXPRESSIONS[key] = build()
-    return _EXPRESSIONS[key]
-
-
 def _typed_expressions(text_schema: str, parsers, raw_names: dict[str, str]):
     candidate = json_candidate(F.col("payload"))
-    obj = F.when(F.json_object_keys(F.col("_cand")).isNotNull(), F.col("_cand"))
+    obj = F.when(F.col("_document").isNotNull(), F.col("_cand"))
     f = F.col("_f")
     typed = parsers(f)
     checks = []
@@ -96,16 +82,17 @@ def _typed_expressions(text_schema: str, parsers, raw_names: dict[str, str]):
     return candidate, obj, F.from_json(F.col("_obj"), text_schema), one_row(fields)
 
 
-def _typed(df: DataFrame, kind: str, text_schema: str, parsers, raw_names: dict[str, str]) -> DataFrame:
+def _typed(df: DataFrame, text_schema: str, parsers, raw_names: dict[str, str]) -> DataFrame:
     """Add typed fields plus ``reasons`` (sorted; empty when the row is valid).
 
     The payload is unwrapped and parsed once per row (each step in its own
     projection); the typed values and reasons are produced by a generator
     so later filters on ``reasons`` stay above the parse.
     """
-    candidate, obj, parsed, fields = _built_once(kind, lambda: _typed_expressions(text_schema, parsers, raw_names))
+    candidate, obj, parsed, fields = _typed_expressions(text_schema, parsers, raw_names)
     staged = (
         df.withColumn("_cand", candidate)
+        .withColumn("_document", strict_json(F.col("_cand")))
         .withColumn("_obj", obj)
         .drop("_cand")
         .withColumn("_f", parsed)
@@ -115,12 +102,12 @@ def _typed(df: DataFrame, kind: str, text_schema: str, parsers, raw_names: dict[
 
 def transaction_fields(messages: DataFrame) -> DataFrame:
     """Messages plus the nine typed transaction fields and ``reasons``."""
-    return _typed(messages, "transaction", _TX_TEXT_SCHEMA, _transaction_parsers, {})
+    return _typed(messages, _TX_TEXT_SCHEMA, _transaction_parsers, {})
 
 
 def rate_fields(messages: DataFrame) -> DataFrame:
     """Messages plus the four typed rate fields and ``reasons``."""
-    return _typed(messages, "rate", _RATE_TEXT_SCHEMA, _rate_parsers, {"currency_code_div": "currency_with_div"})
+    return _typed(messages, _RATE_TEXT_SCHEMA, _rate_parsers, {"currency_code_div": "currency_with_div"})
 
 
 def of_type(messages: DataFrame, tag: str) -> DataFrame:

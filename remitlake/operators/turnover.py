@@ -27,9 +27,9 @@ def convert_amounts(tx: DataFrame, daily: DataFrame, base: int = 840, max_age_da
     ``max_age_days > 0`` a missing day uses the pair's last earlier rate up to
     that age.  The base currency has rate 1; no rate gives null.
     """
-    to_base = daily.where(F.col("currency_code_with") == base)
-    if max_age_days > 0:
-        to_base = rates_carry_forward(to_base, max_age_days)
+    # Carried forward first: the last day to fill is the last one of any pair.
+    rates = rates_carry_forward(daily, max_age_days) if max_age_days > 0 else daily
+    to_base = rates.where(F.col("currency_code_with") == base)
     lookup = to_base.select("day", "currency_code", F.col("rate").alias("_rate"))
     rate = F.when(F.col("currency_code") == base, F.lit(1).cast("decimal(18,8)")).otherwise(F.col("_rate"))
     return (
@@ -244,29 +244,28 @@ def daily_currency_turnover(converted: DataFrame) -> DataFrame:
     )
 
 
-def turnover_forecast(converted: DataFrame, horizon_days: int = 7, weeks: int = 4) -> DataFrame:
+def turnover_forecast(converted: DataFrame, horizon_days: int = 7) -> DataFrame:
     """Next ``horizon_days`` of daily turnover per currency from same-weekday history.
 
-    Forecast for a day = mean turnover of the same weekday over the last
-    ``weeks`` weeks (missing days count as zero), times the ratio of the last
-    two weeks' total to the two weeks before (a damped trend, capped to
-    [0.5, 2]).  Works per currency on the (currency x day) series only.
+    Forecast for a day = mean turnover of the same weekday over the whole
+    history (missing days count as zero), times the ratio of the last two
+    weeks' total to the two weeks before (1 without turnover before).  Every
+    currency gets a forecast.  Works on the (currency x day) series only.
     """
     series = daily_currency_turnover(converted)
     last = series.agg(F.max("day")).scalar()
-    history_start = F.date_sub(last, weeks * 7 - 1)
-    recent = series.where(F.col("day") >= history_start)
-    currencies = recent.select("currency_code").distinct()
-    weekday_mean = recent.groupBy("currency_code", F.dayofweek("day").alias("dow")).agg(
-        (F.sum("turnover") / F.lit(weeks)).alias("base"), F.count(F.lit(1)).alias("history_days")
+    weeks = F.ceil((F.datediff(last, series.agg(F.min("day")).scalar()) + 1) / 7)
+    currencies = series.select("currency_code").distinct()
+    weekday_mean = series.groupBy("currency_code", F.dayofweek("day").alias("dow")).agg(
+        (F.sum("turnover") / F.first(weeks)).alias("base"), F.count(F.lit(1)).alias("history_days")
     )
     last_two = F.col("day") > F.date_sub(last, 14)
-    trend = recent.groupBy("currency_code").agg(
+    trend = series.groupBy("currency_code").agg(
         F.sum(F.when(last_two, F.col("turnover"))).alias("_recent"),
         F.sum(F.when(~last_two & (F.col("day") > F.date_sub(last, 28)), F.col("turnover"))).alias("_before"),
     ).select(
         "currency_code",
-        F.when(F.col("_before") > 0, F.least(F.greatest(F.col("_recent") / F.col("_before"), F.lit(0.5)), F.lit(2.0)))
+        F.when(F.col("_before") > 0, F.coalesce("_recent", F.lit(0.0)) / F.col("_before"))
         .otherwise(F.lit(1.0))
         .alias("trend"),
     )
@@ -295,7 +294,7 @@ def conversion_coverage(tx: DataFrame, daily: DataFrame, base: int = 840, max_ag
     """
     to_base = daily.where(F.col("currency_code_with") == base)
     same_day = to_base.select("day", "currency_code", F.lit(True).alias("_same"))
-    carried = rates_carry_forward(to_base, max_age_days).select("day", "currency_code", "age_days")
+    carried = rates_carry_forward(daily, max_age_days).where(F.col("currency_code_with") == base).select("day", "currency_code", "age_days")
     groups = tx.groupBy(F.to_date("transaction_dt").alias("day"), "currency_code").agg(
         F.count(F.lit(1)).alias("operations")
     )

@@ -60,7 +60,12 @@ def age_bucket(day: Column, as_of: dt.date, months: int = 3, years: int = 2) ->
 
 
 def archive_by_age(staged: DataFrame, path: str, as_of: dt.date | None = None) -> DataFrame:
-    """Write an archive copy partitioned by age bucket and read it back."""
+    """Write an archive copy partitioned by age bucket and read it back.
+
+    Each run writes a version of its own, since rows move to coarser buckets as
+    they age; the returned rows are those of this run.
+    """
+    path = f"{path}/version={dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}"
     as_of = as_of or dt.datetime.now(dt.timezone.utc).date()
     with_bucket = staged.withColumn("bucket", age_bucket(F.to_date("transaction_dt"), as_of))
     write_by_day(with_bucket, path, "bucket", "operation_id")

@@ -31,5 +31,4 @@ def read_topic(spark: SparkSession, bootstrap_servers: str, topic: str, extra: d
 def read_topic_stream(spark: SparkSession, bootstrap_servers: str, topic: str, extra: dict | None = None) -> DataFrame:
     """The topic as a stream; progress is kept in the query's checkpoint."""
     options = topic_options(bootstrap_servers, topic, extra)
-    options.setdefault("failOnDataLoss", "false")
     return spark.readStream.format("kafka").options(**options).load().select(*TOPIC_COLUMNS)

@@ -29,25 +29,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return reader.parquet(table_path(folder, name))
 
 
-# Tables whose rows carry JSON or text that every query parses.
-PARSE_HEAVY = {"topic_records", "landed_messages", "file_transactions"}
-
-
-def spread_for_cpu(df: DataFrame) -> DataFrame:
-    """Spread a scan that arrives in fewer splits than the cluster has cores.
-
-    A single large Parquet row group is read by one task, which would then
-    parse every record alone.  Only in that case the rows are redistributed
-    round-robin; a table of many files or row groups is left as it is, so
-    at scale nothing is added.  Filters and column pruning still reach the
-    scan below the redistribution.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 class Tables:
     """The source tables of one data set, read lazily by name."""
 
@@ -60,6 +41,5 @@ class Tables:
         if name.startswith("_"):
             raise AttributeError(name)
         if name not in self._read:
-            df = read_table(self.spark, self.folder, name)
-            self._read[name] = spread_for_cpu(df) if name in PARSE_HEAVY else df
+            self._read[name] = read_table(self.spark, self.folder, name)
         return self._read[name]

@@ -22,6 +22,7 @@ from remitlake.plans.ingest import QUARANTINE_KEY, ingest_records
 from remitlake.plans.staging import merge_into
 from remitlake.schemas import STAGED_TRANSACTION_COLUMNS, TOPIC_RECORD
 from remitlake.sources.day_table import DayTable
+from remitlake.sources.landing import read_landing
 from remitlake.sources.sinks import write_quarantine
 
 
@@ -101,8 +102,11 @@ def mart_refresh_stream(
     quarantine = f"{warehouse.root}/quarantine/records"
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        landed = ingest_records(batch.sparkSession, batch, landing_root, quarantine, landed_before)
-        tx_days, rate_days = warehouse.load_all(landed)
+        ingest_records(batch.sparkSession, batch, landing_root, quarantine, landed_before)
+        # All landed messages of the batch, new or not: a replay after a stop before staging appends none.
+        ids = parse_envelopes(batch).select("object_id").distinct()
+        landed = read_landing(batch.sparkSession, landing_root, base=landed_before).join(ids, "object_id", "left_semi")
+        tx_days, rate_days = warehouse.load_all(landed.checkpoint())
         warehouse.refresh_mart(tx_days, rate_days)
 
     run_until_caught_up(stream, handle, checkpoint)
@@ -146,7 +150,9 @@ def hourly_turnover_stream(spark: SparkSession, stream: DataFrame, root: str, ch
         rows = done.select(
             F.date_trunc("hour", "transaction_dt").cast("timestamp_ntz").alias("window_start"), *HOURLY_OPS_COLUMNS[1:]
         )
-        days = merge_into(ops, rows, ["window_start", "currency_code", "operation_id"], ["transaction_dt", "sent_dttm", "object_id"])
+        merge_into(ops, rows, ["window_start", "currency_code", "operation_id"], ["transaction_dt", "sent_dttm", "object_id"])
+        # Every day of the batch, changed or not: a replay after a stop between the writes finds no change.
+        days = [r["day"] for r in rows.select(F.to_date("window_start").alias("day")).distinct().collect()]
         if not days:
             return
         totals = (

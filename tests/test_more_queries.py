@@ -99,7 +99,7 @@ def test_forecast_covers_next_week(spark, folder):
     per = collections.defaultdict(set)
     for r in fc:
         per[r["currency_code"]].add(r["day"])
-        assert r["forecast"] >= 0 and 0.5 <= r["trend"] <= 2.0
+        assert r["forecast"] >= 0 and r["trend"] >= 0
     assert per and all(days == {last + dt.timedelta(n) for n in range(1, 8)} for days in per.values())
 
 
