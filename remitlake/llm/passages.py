@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from remitlake.llm.common import read_documents, saved
+from remitlake.llm.common import read_documents
 from remitlake.llm.winnowing import gram_hashes, window_minima
 
 RUN = 13
@@ -81,8 +81,25 @@ def _later(rows: DataFrame, every: bool) -> DataFrame:
     return dealt.mapInArrow(compare, "hash bigint, doc bigint")
 
 
+def copies(docs: DataFrame) -> DataFrame:
+    """``doc``: ids whose one text also stands under a smaller id."""
+    ids = (
+        docs.where("doc_id is not null and text is not null")
+        .select(F.col("doc_id").cast("long").alias("doc"), F.xxhash64("text").alias("wide"), F.hash("text").alias("narrow"))
+        .groupBy("doc")
+        .agg(F.min("wide").alias("wide"), F.max("wide").alias("other"), F.min("narrow").alias("narrow"))
+        .where("wide = other")
+    )
+    firsts = ids.groupBy("wide", "narrow").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
+    return ids.join(firsts, ["wide", "narrow"]).where("doc > first").select("doc")
+
+
 def repeated_runs(docs: DataFrame) -> DataFrame:
-    """``doc`` and ``hashes``: the runs of each document that a document with a smaller id holds."""
+    """``doc``, ``hashes`` and ``whole``: the runs of each document that one with a smaller id holds.
+
+    A copy of a whole text repeats all its runs (``whole``); it need not be compared.
+    """
+    whole = copies(docs)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc"), "text").where("doc is not null")
 
     @F.pandas_udf("array<bigint>")
@@ -95,8 +112,13 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
 
     phrases = texts.select(F.explode(_hashes(F.col("text"))).alias("hash"), "doc")
     shared = _later(phrases, every=True).groupBy("doc").agg(F.collect_set("hash").alias("shared"))
+    shared = shared.join(whole, "doc", "left_anti")
     compared = texts.join(shared, "doc").select(F.explode(candidates(F.col("text"), F.col("shared"))).alias("hash"), "doc")
-    return _later(compared, every=False).groupBy("doc").agg(F.collect_set("hash").alias("hashes"))
+    parts = _later(compared, every=False).groupBy("doc").agg(F.collect_set("hash").alias("hashes"))
+    none = F.lit(None).cast("array<bigint>")
+    return parts.withColumn("whole", F.lit(False)).unionByName(
+        whole.select("doc", none.alias("hashes"), F.lit(True).alias("whole"))
+    )
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -108,11 +130,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """
 
     @F.pandas_udf("n_words long, n_removed long, kept string")
-    def cut(texts: pd.Series, repeated: pd.Series) -> pd.DataFrame:
+    def cut(texts: pd.Series, repeated: pd.Series, whole: pd.Series) -> pd.DataFrame:
         made = []
-        for text, hashes in zip(texts, repeated):
+        for text, hashes, all_ in zip(texts, repeated, whole):
             words = (text or "").encode().split()
-            removed = np.zeros(len(words), dtype=bool)
+            removed = np.full(len(words), bool(all_) and len(words) >= RUN)
             if hashes is not None and len(words) >= RUN:
                 starts = np.flatnonzero(np.isin(runs(words)[0], hashes))
                 edges = np.zeros(len(words) + 1, dtype=np.int64)
@@ -123,8 +145,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             made.append((len(words), int(removed.sum()), kept.decode()))
         return pd.DataFrame(made, columns=["n_words", "n_removed", "kept"])
 
-    found = docs.join(saved(repeated_runs(docs)), F.col("doc_id") == F.col("doc"), "left")
-    return found.select("doc_id", cut(F.col("text"), F.col("hashes")).alias("made")).select("doc_id", "made.*")
+    found = docs.join(repeated_runs(docs), F.col("doc_id") == F.col("doc"), "left")
+    return found.select("doc_id", cut(F.col("text"), F.col("hashes"), F.coalesce("whole", F.lit(False))).alias("made")).select("doc_id", "made.*")
 
 
 def remove_repeats_in_documents(spark: SparkSession, folder: str) -> DataFrame:
