@@ -5,12 +5,18 @@ id.  Every run of 13 words contains a phrase that stands for it, the five words
 smallest hash, so equal runs agree on their phrase.  Only a fifth of all phrases are
 chosen that way; those found in one document rule their runs out, and the runs of the
 others are then compared themselves.
+
+The passages confirmed that way are compiled into Aho-Corasick automata over words, one
+for each shard of documents with the passages that its documents repeat, and every
+document is streamed once through the automaton of its shard to find all occurrences.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import repeat
 
+import ahocorasick
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -23,6 +29,10 @@ from remitlake.llm.winnowing import gram_hashes, window_minima
 
 RUN = 13
 PHRASE = 5
+#: Documents that share an automaton; bounds its size, whatever the size of the corpus.
+SHARD_DOCUMENTS = 1000
+#: Kinds of rows dealt to a shard, in the order in which its task needs them.
+COPY, PASSAGES, DOCUMENT = range(3)
 MIX = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -48,7 +58,7 @@ def _hashes(text: Column) -> Column:
 
 
 def _later(rows: DataFrame, every: bool) -> DataFrame:
-    """Rows of ``hash`` and ``doc`` whose hash also occurs with a smaller ``doc``.
+    """Rows of ``hash`` and ``doc`` whose hash also occurs with a smaller ``doc``, and the smallest, ``first``.
 
     With ``every`` the smallest document's row counts as well, if there is another.
     Rows are sorted by hash and streamed, so a hash that a third of all documents
@@ -65,7 +75,7 @@ def _later(rows: DataFrame, every: bool) -> DataFrame:
             starts = np.maximum.accumulate(np.where(new, np.arange(len(new)), -1))
             firsts = np.where(starts >= 0, docs[np.maximum(starts, 0)], first_doc if first_doc is not None else 0)
             later = docs > firsts
-            out_hash, out_doc = hashes[later], docs[later]
+            out_hash, out_doc, out_first = hashes[later], docs[later], firsts[later]
             if every:
                 groups, at = np.unique(starts[later], return_index=True)
                 add = np.ones(len(groups), dtype=bool)
@@ -73,12 +83,14 @@ def _later(rows: DataFrame, every: bool) -> DataFrame:
                     add[0] = False
                 where = np.flatnonzero(later)[at[add]]
                 out_hash, out_doc = np.append(out_hash, hashes[where]), np.append(out_doc, firsts[where])
+                out_first = np.append(out_first, firsts[where])
                 told = bool((starts[later] == starts[-1]).any()) or (starts[-1] == -1 and told)
             last_hash, first_doc = hashes[-1], firsts[-1]
-            yield pa.RecordBatch.from_arrays([pa.array(out_hash), pa.array(out_doc)], names=["hash", "doc"])
+            made = [pa.array(out_hash), pa.array(out_doc), pa.array(out_first)]
+            yield pa.RecordBatch.from_arrays(made, names=["hash", "doc", "first"])
 
     dealt = rows.repartition("hash").sortWithinPartitions("hash", "doc")
-    return dealt.mapInArrow(compare, "hash bigint, doc bigint")
+    return dealt.mapInArrow(compare, "hash bigint, doc bigint, first bigint")
 
 
 def copies(docs: DataFrame) -> DataFrame:
@@ -94,13 +106,12 @@ def copies(docs: DataFrame) -> DataFrame:
     return ids.join(firsts, ["wide", "narrow"]).where("doc > first").select("doc")
 
 
-def repeated_runs(docs: DataFrame) -> DataFrame:
-    """``doc``, ``hashes`` and ``whole``: the runs of each document that one with a smaller id holds.
+def repeated_runs(texts: DataFrame, whole: DataFrame) -> DataFrame:
+    """``hash``, ``doc`` and ``first``: the runs of each document that one with a smaller id holds, and the smallest.
 
-    A copy of a whole text repeats all its runs (``whole``); it need not be compared.
+    ``texts`` has ``doc`` and ``text``.  A copy of a whole text (``whole``) repeats all
+    its runs; it need not be compared.
     """
-    whole = copies(docs)
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc"), "text").where("doc is not null")
 
     @F.pandas_udf("array<bigint>")
     def candidates(texts: pd.Series, shared: pd.Series) -> pd.Series:
@@ -114,11 +125,88 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     shared = _later(phrases, every=True).groupBy("doc").agg(F.collect_set("hash").alias("shared"))
     shared = shared.join(whole, "doc", "left_anti")
     compared = texts.join(shared, "doc").select(F.explode(candidates(F.col("text"), F.col("shared"))).alias("hash"), "doc")
-    parts = _later(compared, every=False).groupBy("doc").agg(F.collect_set("hash").alias("hashes"))
-    none = F.lit(None).cast("array<bigint>")
-    return parts.withColumn("whole", F.lit(False)).unionByName(
-        whole.select("doc", none.alias("hashes"), F.lit(True).alias("whole"))
-    )
+    return _later(compared, every=False)
+
+
+def _stretches(text: Column, hashes: Column) -> Column:
+    """The passages of a text whose runs are all among ``hashes``, one a line."""
+
+    @F.pandas_udf("string")
+    def cut(texts: pd.Series, wanted: pd.Series) -> pd.Series:
+        made = []
+        for text, hashes in zip(texts, wanted):
+            words = (text or "").encode().split()
+            inside = np.isin(runs(words)[0], hashes).astype(np.int8)
+            edges = np.flatnonzero(np.diff(inside, prepend=0, append=0)).tolist()
+            lines = [b" ".join(words[a : b + RUN - 1]) for a, b in zip(edges[::2], edges[1::2])]
+            made.append(b"\n".join(lines).decode())
+        return pd.Series(made, dtype=object)
+
+    return cut(text, hashes)
+
+
+class PassageAutomaton:
+    """Finds the runs of given passages in the words of a document."""
+
+    def __init__(self) -> None:
+        self.codes: dict[bytes, int] = {}
+        self.sources: list[int] = []
+        self.automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS, ahocorasick.KEY_SEQUENCE)
+        self.compiled = False
+
+    def add(self, passages: str, source: int) -> None:
+        """Add every run of the passages (one a line), which document ``source`` is the first to hold."""
+        self.sources.append(source)
+        for passage in passages.encode().split(b"\n"):
+            coded = tuple(self.codes.setdefault(w, len(self.codes) + 1) for w in passage.split())
+            for at in range(len(coded) - RUN + 1):
+                self.automaton.add_word(coded[at : at + RUN], len(self.sources) - 1)
+
+    def covered(self, words: list[bytes], doc: int) -> np.ndarray:
+        """A flag for each word: whether a run around it stands in a document before ``doc``."""
+        edges = np.zeros(len(words) + 1, dtype=np.int64)
+        if self.sources and len(words) >= RUN:
+            if not self.compiled:
+                self.automaton.make_automaton()
+                self.compiled = True
+            coded = tuple(map(self.codes.get, words, repeat(0)))
+            ends = [end for end, source in self.automaton.iter(coded) if self.sources[source] < doc]
+            ends = np.array(ends, dtype=np.int64)
+            edges[ends - RUN + 1] += 1
+            edges[ends + 1] -= 1
+        return np.cumsum(edges[:-1]) > 0
+
+
+def _locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Stream the rows of each shard: its copies and passages first, then its documents."""
+    current, automaton, whole = None, PassageAutomaton(), set()
+    for batch in batches:
+        made = []
+        for shard, kind, doc, text in zip(*(column.to_pylist() for column in batch.columns)):
+            if shard != current:
+                current, automaton, whole = shard, PassageAutomaton(), set()
+            if kind == COPY:
+                whole.add(doc)
+            elif kind == PASSAGES:
+                automaton.add(text, doc)
+            else:
+                words = (text or "").encode().split()
+                if doc is None:
+                    removed = np.zeros(len(words), dtype=bool)
+                elif doc in whole:
+                    removed = np.full(len(words), len(words) >= RUN)
+                else:
+                    removed = automaton.covered(words, doc)
+                n_removed = int(removed.sum())
+                if n_removed:
+                    kept = [words[i] for i in np.flatnonzero(~removed).tolist()]
+                else:
+                    kept = words
+                made.append((doc, len(words), n_removed, b" ".join(kept).decode()))
+        columns = zip(*made) if made else [[]] * 4
+        kinds = pa.int64(), pa.int64(), pa.int64(), pa.string()
+        names = ["doc_id", "n_words", "n_removed", "kept"]
+        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=names)
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -128,25 +216,24 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     with a null id keep all words and count for no other; rows that share an id do
     not count against each other.  Other columns are ignored.
     """
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc"), "text")
+    shards = rows.count() // SHARD_DOCUMENTS + 1
 
-    @F.pandas_udf("n_words long, n_removed long, kept string")
-    def cut(texts: pd.Series, repeated: pd.Series, whole: pd.Series) -> pd.DataFrame:
-        made = []
-        for text, hashes, all_ in zip(texts, repeated, whole):
-            words = (text or "").encode().split()
-            removed = np.full(len(words), bool(all_) and len(words) >= RUN)
-            if hashes is not None and len(words) >= RUN:
-                starts = np.flatnonzero(np.isin(runs(words)[0], hashes))
-                edges = np.zeros(len(words) + 1, dtype=np.int64)
-                np.add.at(edges, starts, 1)
-                np.add.at(edges, starts + RUN, -1)
-                removed = np.cumsum(edges[:-1]) > 0
-            kept = b" ".join(w for w, r in zip(words, removed.tolist()) if not r)
-            made.append((len(words), int(removed.sum()), kept.decode()))
-        return pd.DataFrame(made, columns=["n_words", "n_removed", "kept"])
-
-    found = docs.join(repeated_runs(docs), F.col("doc_id") == F.col("doc"), "left")
-    return found.select("doc_id", cut(F.col("text"), F.col("hashes"), F.coalesce("whole", F.lit(False))).alias("made")).select("doc_id", "made.*")
+    def shard(key: Column) -> Column:
+        return F.pmod(F.xxhash64(key), F.lit(shards)).alias("shard")
+
+    texts = rows.where("doc is not null")
+    whole = copies(docs)
+    repeated = repeated_runs(texts, whole).select("first", shard(F.col("doc")), "hash")
+    wanted = repeated.groupBy("first", "shard").agg(F.collect_set("hash").alias("hashes"))
+    passages = texts.join(wanted, F.col("doc") == F.col("first")).select(
+        "shard", F.lit(PASSAGES).alias("kind"), "doc", _stretches(F.col("text"), F.col("hashes")).alias("text")
+    )
+    marked = whole.select(shard(F.col("doc")), F.lit(COPY).alias("kind"), "doc", F.lit(None).cast("string").alias("text"))
+    key = F.when(F.col("doc").isNull(), F.xxhash64("text")).otherwise(F.col("doc"))
+    streamed = rows.select(shard(key), F.lit(DOCUMENT).alias("kind"), "doc", "text")
+    dealt = marked.unionByName(passages).unionByName(streamed).repartition("shard").sortWithinPartitions("shard", "kind")
+    return dealt.mapInArrow(_locate, "doc_id bigint, n_words bigint, n_removed bigint, kept string")
 
 
 def remove_repeats_in_documents(spark: SparkSession, folder: str) -> DataFrame:
