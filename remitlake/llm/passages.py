@@ -14,7 +14,7 @@ document is streamed once through the automaton of its shard to find all occurre
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import repeat
+from itertools import chain, repeat
 
 import ahocorasick
 import numpy as np
@@ -31,6 +31,8 @@ RUN = 13
 PHRASE = 5
 #: Documents that share an automaton; bounds its size, whatever the size of the corpus.
 SHARD_DOCUMENTS = 1000
+#: First letters of words; the second letters tell those with the same first one apart.
+FAN = 256
 #: Kinds of rows dealt to a shard, in the order in which its task needs them.
 COPY, PASSAGES, DOCUMENT = range(3)
 MIX = np.uint64(0xD6E8FEB86659FD93)
@@ -146,21 +148,33 @@ def _stretches(text: Column, hashes: Column) -> Column:
 
 
 class PassageAutomaton:
-    """Finds the runs of given passages in the words of a document."""
+    """Finds the runs of given passages in the words of a document.
+
+    A word is two letters to the automaton, each from a range of its own, which keeps
+    its nodes narrow: it looks through a node's children one after the other.  A word
+    that no passage has is the single letter 0.
+    """
 
     def __init__(self) -> None:
-        self.codes: dict[bytes, int] = {}
+        self.codes: dict[bytes, tuple[int, ...]] = {}
         self.sources: list[int] = []
         self.automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS, ahocorasick.KEY_SEQUENCE)
         self.compiled = False
 
+    def _letters(self, word: bytes) -> tuple[int, ...]:
+        found = self.codes.get(word)
+        if found is None:
+            second, first = divmod(len(self.codes), FAN)
+            found = self.codes[word] = (1 + first, 1 + FAN + second)
+        return found
+
     def add(self, passages: str, source: int) -> None:
         """Add every run of the passages (one a line), which document ``source`` is the first to hold."""
         self.sources.append(source)
         for passage in passages.encode().split(b"\n"):
-            coded = tuple(self.codes.setdefault(w, len(self.codes) + 1) for w in passage.split())
-            for at in range(len(coded) - RUN + 1):
-                self.automaton.add_word(coded[at : at + RUN], len(self.sources) - 1)
+            coded = tuple(chain.from_iterable(map(self._letters, passage.split())))
+            for at in range(0, len(coded) - 2 * RUN + 1, 2):
+                self.automaton.add_word(coded[at : at + 2 * RUN], len(self.sources) - 1)
 
     def covered(self, words: list[bytes], doc: int) -> np.ndarray:
         """A flag for each word: whether a run around it stands in a document before ``doc``."""
@@ -169,9 +183,11 @@ class PassageAutomaton:
             if not self.compiled:
                 self.automaton.make_automaton()
                 self.compiled = True
-            coded = tuple(map(self.codes.get, words, repeat(0)))
+            letters = list(map(self.codes.get, words, repeat((0,))))
+            coded = tuple(chain.from_iterable(letters))
             ends = [end for end, source in self.automaton.iter(coded) if self.sources[source] < doc]
-            ends = np.array(ends, dtype=np.int64)
+            # From the place of a run's last letter to that of its last word.
+            ends = np.searchsorted(np.cumsum(list(map(len, letters))), np.array(ends, dtype=np.int64) + 1)
             edges[ends - RUN + 1] += 1
             edges[ends + 1] -= 1
         return np.cumsum(edges[:-1]) > 0

@@ -109,6 +109,18 @@ def test_repeated_passages_equal_plain_search(corpus):
         assert (r["n_removed"], r["kept"]) == (len(gone), " ".join(w for k, w in enumerate(own) if k not in gone))
 
 
+def test_automaton_finds_every_run_of_its_passages():
+    rng = np.random.default_rng(3)
+    vocabulary = [f"w{i}".encode() for i in range(700)]  # more words than first letters
+    passage = [vocabulary[i] for i in rng.permutation(700)]
+    automaton = passages.PassageAutomaton()
+    automaton.add(b" ".join(passage).decode(), 5)
+    text = [b"new", *passage[600:613], b"new", *passage[:12], *passage[300:340], b"w1"]
+    covered = [1 <= k < 14 or 27 <= k < 67 for k in range(len(text))]
+    assert automaton.covered(text, 6).tolist() == covered
+    assert not automaton.covered(text, 5).any() and not passages.PassageAutomaton().covered(text, 6).any()
+
+
 def test_repeated_words_and_common_lines(spark, word):
     text = "a b c x a b c y y"
     runs = Counter(zip(text.split(), text.split()[1:], text.split()[2:]))
