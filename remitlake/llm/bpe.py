@@ -134,7 +134,7 @@ def decode(ids: Column, path: str) -> Column:
     def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         tokenizer = load(path)
         for rows in batches:
-            yield pd.Series(tokenizer.decode_batch([r.tolist() for r in rows], skip_special_tokens=False), dtype=object)
+            yield pd.Series([tokenizer.decode(r.tolist(), skip_special_tokens=False) for r in rows], dtype=object)
 
     return decoded(ids)
 
@@ -158,7 +158,8 @@ def digests(docs: DataFrame, path: str | None = None) -> DataFrame:
         tokenizer = load(path)
         for texts in batches:
             made = list(encode_texts(tokenizer, [t or "" for t in texts]))
-            back = tokenizer.decode_batch([ids.tolist() for ids in made], skip_special_tokens=False)
+            # One by one: Spark keeps the cores busy, and a batch's threads would only compete for them.
+            back = [tokenizer.decode(ids.tolist(), skip_special_tokens=False) for ids in made]
             yield pd.DataFrame({
                 "n_tokens": [len(ids) for ids in made],
                 "ids": [ids.view("<i4") for ids in made],
