@@ -10,7 +10,7 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -194,18 +194,31 @@ def reconcile_feeds(current_tx: DataFrame, valid_file_lines: DataFrame) -> DataF
     )
 
 
+def normalised_country(spelling: Column) -> Column:
+    """A country's name in NFC form and lower case, without surrounding white space; for distinct values."""
+
+    # Defined here so the function travels to Python workers by value.
+    @F.pandas_udf(T.StringType())
+    def normalise(spellings: pd.Series) -> pd.Series:
+        return spellings.map(lambda s: None if s is None else unicodedata.normalize("NFC", s).strip().lower())
+
+    return normalise(spelling)
+
+
+def with_normalised_country(rows: DataFrame) -> DataFrame:
+    """``rows`` with ``country`` normalised; only the distinct spellings pass through Python."""
+    spellings = rows.select(F.col("country").alias("_spelling")).distinct()
+    names = spellings.select("_spelling", normalised_country(F.col("_spelling")).alias("_name"))
+    joined = rows.join(names, F.col("country") == F.col("_spelling"), "left")
+    return joined.withColumn("country", F.col("_name")).drop("_spelling", "_name")
+
+
 def country_spellings(staged: DataFrame, file_lines: DataFrame) -> DataFrame:
     """Every raw country spelling with its normalised name and row count.
 
     Rows are counted per spelling first; the Python normaliser then runs
     only over distinct spellings, a handful of values.
     """
-    # Defined here so the function travels to Python workers by value.
-    @F.pandas_udf(T.StringType())
-    def normalise_country(spelling: pd.Series) -> pd.Series:
-        """NFC form, surrounding white space removed, full Unicode lower case."""
-        return spelling.map(lambda s: None if s is None else unicodedata.normalize("NFC", s).strip().lower())
-
     counts = (
         staged.select(F.lit("staged").alias("source"), F.col("country").alias("spelling"))
         .unionByName(file_lines.select(F.lit("files").alias("source"), F.col("country").alias("spelling")))
@@ -213,7 +226,7 @@ def country_spellings(staged: DataFrame, file_lines: DataFrame) -> DataFrame:
         .groupBy("source", "spelling")
         .agg(F.count(F.lit(1)).alias("rows"))
     )
-    return counts.select("source", "spelling", normalise_country("spelling").alias("normalised"), "rows")
+    return counts.select("source", "spelling", normalised_country(F.col("spelling")).alias("normalised"), "rows")
 
 
 def as_staged_rows(valid_file_lines: DataFrame) -> DataFrame:

@@ -8,24 +8,27 @@ exact as DECIMAL(38,8).  Assumption: ``amount x rate`` is in the rate's
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from remitlake.operators.files import normalised_country, with_normalised_country
 from remitlake.operators.rates import rates_carry_forward
 
 MONEY = "decimal(38,8)"
-# Sums and differences are computed in a narrower decimal: subtracting two
-# DECIMAL(38,8) values would exceed 38 digits and make Spark round away a
-# digit of scale.  22 integer digits hold any realistic turnover.
-WORK = "decimal(30,8)"
+# The widest decimal whose sums and differences keep all eight digits of scale:
+# those of two DECIMAL(38,8) values would exceed 38 digits, and Spark would round.
+WORK = "decimal(37,8)"
 
 
-def convert_amounts(tx: DataFrame, daily: DataFrame, base: int = 840, max_age_days: int = 0) -> DataFrame:
+def convert_amounts(tx: DataFrame, daily: DataFrame, base: int = 840, max_age_days: int = 0, keep: Sequence[str] = ()) -> DataFrame:
     """Every operation with the day's rate to ``base`` and the exact converted amount.
 
     ``daily`` is one rate per (day, pair) (see ``rates_last_of_day``); with
     ``max_age_days > 0`` a missing day uses the pair's last earlier rate up to
-    that age.  The base currency has rate 1; no rate gives null.
+    that age.  The base currency has rate 1; no rate gives null.  ``keep`` names
+    further columns of ``tx`` to carry along.
     """
     # Carried forward first: the last day to fill is the last one of any pair.
     rates = rates_carry_forward(daily, max_age_days) if max_age_days > 0 else daily
@@ -42,6 +45,7 @@ def convert_amounts(tx: DataFrame, daily: DataFrame, base: int = 840, max_age_da
             "transaction_type",
             "amount",
             "account_number_from",
+            *keep,
         )
         .join(lookup, ["day", "currency_code"], "left")
         .withColumn("rate", rate.cast("decimal(18,8)"))
@@ -314,3 +318,135 @@ def conversion_coverage(tx: DataFrame, daily: DataFrame, base: int = 840, max_ag
             F.when(with_carry, F.col("operations")).otherwise(F.lit(0)).alias("converted_with_carry"),
         )
     )
+
+
+def turnover_rate_effect(tx: DataFrame, daily: DataFrame, base: int = 840) -> DataFrame:
+    """What volume and what exchange rates did to each currency's turnover since the day before.
+
+    Amounts are summed per day and currency first; rates meet only those sums.  Where
+    one of the two days has no rate, the change is a matter of coverage.
+    """
+    days = tx.select(F.to_date("transaction_dt").alias("day"), "currency_code", "status", "transaction_type", "amount")
+    first, last = days.agg(F.min("day")).scalar(), days.agg(F.max("day")).scalar()
+    native = counted_turnover(days).groupBy("day", "currency_code").agg(F.sum("amount").alias("n"))
+    sides = F.array(
+        F.struct("day", F.col("n").alias("today"), F.lit(0).cast("bigint").alias("before")),
+        F.struct(F.date_add("day", 1).alias("day"), F.lit(0).cast("bigint").alias("today"), F.col("n").alias("before")),
+    )
+    both = (
+        native.select("currency_code", F.explode(sides).alias("s"))
+        .groupBy("s.day", "currency_code")
+        .agg(F.sum("s.today").alias("today"), F.sum("s.before").alias("before"))
+        .where((F.col("day") > first) & (F.col("day") <= last))
+    )
+    quotes = daily.where(F.col("currency_code_with") == base)
+    now = quotes.select("day", "currency_code", F.col("rate").alias("_now"))
+    then = quotes.select(F.date_add("day", 1).alias("day"), "currency_code", F.col("rate").alias("_then"))
+    one = F.when(F.col("currency_code") == base, F.lit(1).cast("decimal(18,8)"))
+    joined = both.join(now, ["day", "currency_code"], "left").join(then, ["day", "currency_code"], "left")
+    joined = joined.withColumn("_now", F.coalesce(one, "_now")).withColumn("_then", F.coalesce(one, "_then"))
+
+    def product(amount: Column, rate: Column) -> Column:
+        exact = amount.cast("decimal(19,0)") * rate.cast("decimal(18,8)")
+        return F.coalesce(exact, F.lit(0)).cast(WORK)
+
+    rated = F.col("_now").isNotNull() & F.col("_then").isNotNull()
+    change = product(F.col("today"), F.col("_now")) - product(F.col("before"), F.col("_then"))
+    none = F.lit(0).cast(MONEY)
+    return joined.select(
+        "day",
+        "currency_code",
+        change.cast(MONEY).alias("change"),
+        F.when(rated, product(F.col("today") - F.col("before"), F.col("_then")).cast(MONEY)).otherwise(none).alias("volume_effect"),
+        F.when(rated, product(F.col("today"), F.col("_now") - F.col("_then")).cast(MONEY)).otherwise(none).alias("rate_effect"),
+        F.when(rated, none).otherwise(change.cast(MONEY)).alias("coverage_effect"),
+    )
+
+
+def _totals() -> list[Column]:
+    """Operations, turnover and unconverted rows of a group of partial sums."""
+    return [
+        F.sum("operations").alias("operations"),
+        F.coalesce(F.sum("turnover"), F.lit(0)).cast(MONEY).alias("turnover"),
+        F.sum("unconverted").alias("unconverted"),
+    ]
+
+
+def _partial() -> list[Column]:
+    return [
+        F.count(F.lit(1)).alias("operations"),
+        F.sum("amount_base").alias("turnover"),
+        F.count_if(F.col("amount_base").isNull()).alias("unconverted"),
+    ]
+
+
+def country_flows(tx: DataFrame, daily: DataFrame, base: int = 840) -> DataFrame:
+    """Turnover per day from the sender's country to the country the receiver last sent from.
+
+    Operations are summed per receiver before the join, so one account that receives
+    a large share of them brings a few rows a day.
+    """
+    sent = F.max(F.struct("transaction_dt", "operation_id", "country")).alias("_last")
+    homes = tx.groupBy(F.col("account_number_from").alias("account_number_to")).agg(sent)
+    homes = homes.select("account_number_to", F.col("_last.country").alias("_home"))
+    converted = counted_turnover(convert_amounts(tx, daily, base, keep=["account_number_to"]))
+    per_receiver = converted.groupBy("day", "country", "account_number_to").agg(*_partial())
+    flows = per_receiver.join(homes, "account_number_to", "left").groupBy("day", "country", "_home").agg(*_totals())
+    named = flows.withColumn("country_from", normalised_country(F.col("country")))
+    named = named.withColumn("country_to", normalised_country(F.col("_home")))
+    return named.groupBy("day", "country_from", "country_to").agg(*_totals())
+
+
+def company_turnover(tx: DataFrame, daily: DataFrame, base: int = 840) -> DataFrame:
+    """Operations, senders and turnover per day and normalised country."""
+    counted = counted_turnover(convert_amounts(tx, daily, base))
+    per_sender = counted.groupBy("day", "country", "account_number_from").agg(*_partial())
+    named = with_normalised_country(per_sender)
+    return named.groupBy("day", "country").agg(*_totals(), F.count_distinct("account_number_from").alias("senders")).select(
+        "day", "country", "operations", "senders", "turnover", "unconverted"
+    )
+
+
+def sender_cohorts_weekly(converted: DataFrame) -> DataFrame:
+    """Senders by the week of their first operation: how many stay active, and their turnover.
+
+    Windows run over one row per sender and week, then over one per cohort and week.
+    """
+    counts = (F.col("status") == "done") & (F.col("transaction_type") != "authorisation")
+    weekly = converted.groupBy("account_number_from", F.trunc("day", "week").alias("week")).agg(
+        F.sum(F.when(counts, F.col("amount_base"))).alias("t")
+    )
+    first = F.min("week").over(Window.partitionBy("account_number_from")).alias("cohort_week")
+    cohorts = weekly.select(first, "week", "t").groupBy("cohort_week", "week").agg(
+        F.count(F.lit(1)).alias("active"), F.coalesce(F.sum("t"), F.lit(0)).cast(MONEY).alias("turnover")
+    )
+    begun = F.first("active").over(Window.partitionBy("cohort_week").orderBy("week"))
+    return cohorts.withColumn("cohort_size", begun).select(
+        "cohort_week", "week", "cohort_size", "active", (F.col("active") / F.col("cohort_size")).alias("retention"), "turnover"
+    )
+
+
+def account_balance_daily(tx: DataFrame) -> DataFrame:
+    """Money sent and received per account, currency and day, and the running net.
+
+    An operation from an account to itself is one row with both sides.  The running
+    sum orders one row a day.
+    """
+    none = F.lit(0).cast("bigint")
+
+    def side(account: str, sent: Column, received: Column) -> Column:
+        return F.struct(F.col(account).alias("account_number"), sent.alias("sent"), received.alias("received"))
+
+    amount = F.col("amount")
+    own = F.array(side("account_number_from", amount, amount))
+    two = F.array(side("account_number_from", amount, none), side("account_number_to", none, amount))
+    sides = F.when(F.col("account_number_from") == F.col("account_number_to"), own).otherwise(two)
+    daily = (
+        counted_turnover(tx)
+        .select(F.to_date("transaction_dt").alias("day"), "currency_code", F.explode(sides).alias("s"))
+        .groupBy("s.account_number", "currency_code", "day")
+        .agg(F.sum("s.sent").alias("sent"), F.sum("s.received").alias("received"), F.count(F.lit(1)).alias("operations"))
+        .withColumn("net", F.col("received") - F.col("sent"))
+    )
+    so_far = Window.partitionBy("account_number", "currency_code").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    return daily.withColumn("running_net", F.sum("net").over(so_far))

@@ -33,14 +33,17 @@ class Warehouse:
         self.quarantine = f"{self.root}/quarantine/messages"
 
     def initialise(self, staged_transactions: DataFrame, staged_rates: DataFrame) -> None:
-        """Adopt existing staging tables, and their mart, without copying them.
+        """Store existing staging tables and their mart, every day of them.
 
-        Days no load has touched are read from the adopted tables; the mart
-        of those days is computed from them when read.
+        The warehouse's folders then hold complete tables that others can read alone.
+        Tables that exist are left as they are, so an interrupted run can start again.
         """
-        self.transactions.base = staged_transactions
-        self.rates.base = staged_rates
-        self.mart.base = global_metrics(staged_transactions, staged_rates)
+        for table, rows in ((self.transactions, staged_transactions), (self.rates, staged_rates)):
+            if not table.exists():
+                table.create(rows)
+        if not self.mart.exists():
+            days = {*self.transactions.committed_loads(), *self.rates.committed_loads()}
+            self.mart.replace_days(global_metrics(self.transactions.read().drop("day"), self.rates.read().drop("day")), days)
 
     def stale_mart_days(self) -> set:
         """Days whose staging was rewritten after their mart rows were.
@@ -93,6 +96,19 @@ def run_day(warehouse: Warehouse, landed: DataFrame, day: dt.date | None = None)
     return warehouse.mart_rows()
 
 
+def backfill(warehouse: Warehouse, landed: DataFrame, first: dt.date | None = None, last: dt.date | None = None) -> DataFrame:
+    """Load the send days from ``first`` to ``last`` (default: all landed) and return the stored mart.
+
+    The merge is free of order, so the whole range is one load.
+    """
+    sent = F.to_date("sent_dttm")
+    if first is not None:
+        landed = landed.where(sent >= F.lit(first))
+    if last is not None:
+        landed = landed.where(sent <= F.lit(last))
+    return rebuild_all(warehouse, landed)
+
+
 def rebuild_all(warehouse: Warehouse, landed: DataFrame) -> DataFrame:
     """Load every landed send day, then refresh the mart days that changed."""
     tx_days, rate_days = warehouse.load_all(landed)

@@ -46,7 +46,8 @@ def rates_table(spark: SparkSession, root: str) -> DayTable:
 def merge_into(table: DayTable, updates: DataFrame, keys: list[str], order: list[str]) -> list:
     """Merge ``updates`` into ``table``; rewrite changed days; return them (a list of dates).
 
-    One grouped reduction over the stored rows of the touched keys and the
+    The days that hold touched keys are found from the key columns alone, and only
+    those days are read in full.  One grouped reduction over the stored rows of the touched keys and the
     updates yields, per key, the winning row, whether it is new, and the
     stored row's day.  Stored rows sort after equal updates, so replaying
     an update already stored changes nothing.  The unchanged rest of each
@@ -56,8 +57,9 @@ def merge_into(table: DayTable, updates: DataFrame, keys: list[str], order: list
     day = table.day_column
     spark = table.spark
     updates = updates.select(*columns)
-    stored = table.read()
-    touched = stored.join(updates.select(*keys).distinct(), keys, "left_semi")
+    wanted = updates.select(*keys).distinct()
+    held = table.read().select(*dict.fromkeys([*keys, day])).join(wanted, keys, "left_semi").select(day).distinct()
+    touched = table.read_days([r[0] for r in held.collect()]).join(wanted, keys, "left_semi")
     rest = [c for c in columns if c not in keys and c not in order]
     both = touched.select(*columns, F.lit(1).alias("_stored"), F.col(day).alias("_old_day")).unionByName(
         updates.select(*columns, F.lit(0).alias("_stored"), F.lit(None).cast("date").alias("_old_day"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from remitlake.operators import envelopes as env
 from remitlake.operators import approx, files, lifecycle, merge, metrics, payloads, quality, rates, turnover
 from remitlake.operators import batches, sessions
-from remitlake.plans import archive, current, daily, legacy, staging
+from remitlake.plans import archive, company, current, daily, legacy, staging
 from remitlake.plans.daily import Warehouse
 from remitlake.plans.ingest import ingest_records
 from remitlake.schemas import ENVELOPE
@@ -104,7 +104,10 @@ def upsert_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """Staged transactions merged with the log's transaction messages."""
     t = _tables(spark, folder)
     updates = payloads.extract_transactions(current.log_messages(t.topic_records))
-    return merge.upsert_transactions(t.staged_transactions, updates)
+    stored = staging.transactions_table(spark, new_work_dir(spark, "upsert-transactions"))
+    stored.create(t.staged_transactions)
+    staging.merge_into(stored, updates, merge.TRANSACTION_KEY, merge.TRANSACTION_ORDER)
+    return stored.read().drop("day")
 
 
 def upsert_rates(spark: SparkSession, folder: str) -> DataFrame:
@@ -259,6 +262,34 @@ def turnover_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return turnover.turnover_forecast(_converted(_tables(spark, folder)))
 
 
+def turnover_rate_effect(spark: SparkSession, folder: str, base: int = 840) -> DataFrame:
+    """Each currency's daily turnover change, split into volume and exchange rates."""
+    t = _tables(spark, folder)
+    return turnover.turnover_rate_effect(_current(t), _daily_rates(t), base)
+
+
+def country_flows(spark: SparkSession, folder: str, base: int = 840) -> DataFrame:
+    """Turnover per day between the countries of senders and receivers."""
+    t = _tables(spark, folder)
+    return turnover.country_flows(_current(t), _daily_rates(t), base)
+
+
+def company_turnover(spark: SparkSession, folder: str, base: int = 840) -> DataFrame:
+    """Turnover per day and country over the log and every service's files, from ingest to the stored table."""
+    t = _tables(spark, folder)
+    return company.turnover_of_all_services(spark, t, new_work_dir(spark, "company"), base)
+
+
+def sender_cohorts_weekly(spark: SparkSession, folder: str) -> DataFrame:
+    """Retention and turnover of senders by the week they first sent in."""
+    return turnover.sender_cohorts_weekly(_converted(_tables(spark, folder)))
+
+
+def account_balance_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily statement of every account and currency, with the running net."""
+    return turnover.account_balance_daily(_current(_tables(spark, folder)))
+
+
 # --- operations ----------------------------------------------------------------
 
 
@@ -371,6 +402,11 @@ def country_spellings(spark: SparkSession, folder: str) -> DataFrame:
     return files.country_spellings(t.staged_transactions, t.file_transactions)
 
 
+def csv_export_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Text rows of the CSV files that another service delivers; records cut short are quarantined."""
+    return company.read_exports(spark, _tables(spark, folder).export_files, new_work_dir(spark, "csv-exports"))
+
+
 # --- quality -------------------------------------------------------------------------
 
 
@@ -461,6 +497,12 @@ def end_to_end_mart(spark: SparkSession, folder: str) -> DataFrame:
     return daily.rebuild_all(wh, read_landing(spark, landing, base=t.landed_messages))
 
 
+def backfill_mart(spark: SparkSession, folder: str, first=None, last=None) -> DataFrame:
+    """Load a range of send days (default: all landed) and return the complete stored mart."""
+    t = _tables(spark, folder)
+    return daily.backfill(_warehouse(spark, t, "backfill"), t.landed_messages, first, last)
+
+
 def cap_batch(spark: SparkSession, folder: str, day=None, tag: str = "TRANSACTION", n: int = 10000) -> DataFrame:
     """The first ``n`` landed messages of one send day and type, in send order, ranked."""
     t = _tables(spark, folder)
