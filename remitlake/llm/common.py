@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from remitlake.session import ensure_checkpoint_dir
+from remitlake.session import ensure_checkpoint_dir, new_work_dir
 
 #: A word is a run of characters other than ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -24,6 +24,17 @@ def saved(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def tabled(rows: DataFrame) -> DataFrame:
+    """Rows written to a table in the shared folder.
+
+    Spark knows the size of a table, unlike that of a checkpoint, so it broadcasts a
+    small one in a join, before it shuffles the other side, and never a large one.
+    """
+    path = new_work_dir(rows.sparkSession, "rows")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def row_key() -> Column:
     """A key that tells documents apart by id and text; identical rows share it."""
     return F.struct(F.xxhash64("text", "doc_id").alias("wide"), F.hash("doc_id", "text").alias("narrow"))
