@@ -132,6 +132,28 @@ def test_repeated_words_and_common_lines(spark, word):
     assert notice not in quality.clean(docs).first()["text"]
 
 
+def test_near_copies_do_not_make_their_lines_common(spark, word):
+    base = [" ".join(word() for _ in range(10)) for _ in range(21)]
+    rows = []
+    for i in range(300):
+        own = " ".join(word() for _ in range(10))
+        rows.append((i, "\n".join([*base[: i % 21], own, *base[i % 21 + 1 :]]), "copies"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert quality.judge(docs).where("kept and n_common_words = 0").count() == 300
+
+
+def test_common_lines_do_not_depend_on_the_number_of_documents(spark, word):
+    notice, greeting = (" ".join(word() for _ in range(9)) for _ in range(2))
+    rows = []
+    for size in (50, 500):
+        for i in range(size):
+            shared = [notice] * (i % 2) + [greeting] * (i % 10 == 0)
+            rows.append((i, "\n".join([*shared, " ".join(word() for _ in range(60))]), f"{size}"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    for r in quality.judge(docs).collect():
+        assert r["n_common_words"] == 9 * (r["doc_id"] % 2)
+
+
 def test_personal_data_is_confirmed_by_checksums():
     # Made-up contact data; the card and account numbers are published test values.
     text = "mail a.b@mail.example.org card 4111 1111 1111 1111 or 4111 1111 1111 1112, iban GB82 WEST 1234 5698 7654 32, 1.2.3.400"
