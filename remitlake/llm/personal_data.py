@@ -35,6 +35,26 @@ def digits_between(least: int, most: int) -> Callable[[str], bool]:
     return lambda span: least <= len(NOT_DIGITS.sub("", span)) <= most
 
 
+#: Countries by the length of their account numbers, those that use the format unregistered included.
+ACCOUNT_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU",
+}
+
+
+def account_number() -> re.Pattern:
+    """Account numbers of exactly their country's length, in one piece or in groups of four."""
+    kinds = []
+    for length, countries in ACCOUNT_LENGTHS.items():
+        fours, rest = divmod(length - 4, 4)
+        last = rf"\x20?[A-Z0-9]{{{rest}}}" if rest else ""
+        kinds.append(rf"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?:\x20?[A-Z0-9]{{4}}){{{fours}}}{last}")
+    return re.compile(rf"\b(?=[A-Z]{{2}}[0-9]{{2}})(?:{'|'.join(kinds)})\b")
+
+
 @dataclass(frozen=True)
 class Kind:
     """One kind of personal data.
@@ -67,7 +87,7 @@ KINDS = (
          0.7, words("card", "visa", "mastercard", "credit", "karte", "carte", "tarjeta"), "", True),
     Kind("phone", re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"), digits_between(9, 15),
          0.7, words("phone", "tel", "call", "mobile", "fax", "telefon", "téléphone", "teléfono"), "+", True),
-    Kind("iban", re.compile(r"\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?\b"), mod97,
+    Kind("iban", account_number(), mod97,
          0.6, words("iban", "account", "bank", "konto", "compte", "cuenta")),
     Kind("local_phone", re.compile(r"(?<![+0-9.-])\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}\b(?![.-]?[0-9])"),
          digits_between(10, 10), 0.2, words("phone", "tel", "call", "mobile", "fax", "telefon", "téléphone", "teléfono")),

@@ -161,6 +161,17 @@ def test_personal_data_is_confirmed_by_checksums():
     assert found == [("email", "a.b@mail.example.org"), ("card", "4111 1111 1111 1111"), ("iban", "GB82 WEST 1234 5698 7654 32")]
 
 
+@pytest.mark.parametrize("number", [
+    "ES9121000418450200051332", "AT611904300234573201", "BE68 5390 0754 7034", "GB82 WEST 1234 5698 7654 32", "NO93 8601 1117 947",
+])
+@pytest.mark.parametrize("after", [" BIC", " EUR", " 12", " 2024 01", " BE68 5390 0754 7034"])
+def test_account_numbers_end_at_their_length(number, after):
+    # The account numbers are published examples; the sentence is made up.
+    text = f"pay to {number}{after}"
+    found = [text[a:b] for kind, a, b, _ in personal_data.find(text) if kind == "iban"]
+    assert found == [number, *[after.strip()] * (len(after) > 10)]
+
+
 def test_viterbi_equals_all_labellings():
     rng = np.random.default_rng(5)
     for _ in range(30):
