@@ -7,8 +7,10 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from remitlake.llm import bpe, language, lines, mixing, passages, personal_data, quality, sharding, simhash, winnowing
+from remitlake.llm.components import components
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -198,6 +200,43 @@ def test_lines_keep_one_of_nearly_equal_ones(spark, word):
     assert left[2].endswith("second text here")
 
 
+def edits(one, two):
+    row = list(range(len(two) + 1))
+    for i, x in enumerate(one, 1):
+        before, row[0] = row[0], i
+        for j, y in enumerate(two, 1):
+            before, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, before + (x != y))
+    return row[-1]
+
+
+def test_short_and_unspaced_lines_meet_all_similar_ones(spark):
+    # Made-up lines: random letters or Chinese characters, and copies with characters changed, added or removed.
+    rng = np.random.default_rng(11)
+    made = set()
+    for k in range(120):
+        letters = list("abcdefgh ") if k % 2 else [chr(0x4E00 + i) for i in range(300)]
+        line = list(rng.choice(letters, 5 + k % 40))
+        for _ in range(4):
+            near, at = line.copy(), int(rng.integers(len(line)))
+            width = int(rng.integers(1, 1 + len(line) // 5)) if len(line) >= 10 else 1
+            near[at : at + width] = rng.choice(letters, int(rng.integers(0, width + 1)))
+            made |= {" ".join("".join(x).split()) for x in (line, near)}
+    made = sorted(made - {""})
+    docs = spark.createDataFrame(list(enumerate(made)), "doc_id long, text string")
+    keyed = docs.select("doc_id", F.xxhash64("text").alias("line")).collect()
+    name = {r["line"]: r["doc_id"] for r in keyed}
+    group = {i: i for i in name.values()}
+    for r in components(lines.similar_lines(docs)).collect():
+        group[name[r["node"]]] = name[r["component"]]
+    similar = [
+        (i, j) for i, x in enumerate(made) for j, y in enumerate(made[:i])
+        if 4 * len(x) <= 5 * len(y) <= 6.25 * len(x) and edits(x, y) <= max(len(x), len(y)) // 5
+    ]
+    short = [(i, j) for i, j in similar if max(len(made[i]), len(made[j])) < lines.SHORT]
+    assert len(short) > 50 and all(group[i] == group[j] for i, j in short)
+    assert sum(group[i] == group[j] for i, j in similar) >= 0.95 * len(similar)
+
+
 def test_line_fingerprints(spark):
     plain = [" ".join(f"w{i}" for i in range(n)) for n in (5, 300)]
     rows = spark.createDataFrame([(i, i, p) for i, p in enumerate(plain)], "line long, occurrence long, plain string")
