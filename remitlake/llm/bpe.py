@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import islice
@@ -28,7 +29,7 @@ VOCABULARY = "word_bpe_49k.json"
 #: Characters of text that a worker has in work at a time, beyond a single longer text.
 SLICE = 1 << 20
 #: Distinct pieces that a worker remembers before it starts afresh, and how many it hands over at a time.
-REMEMBERED = 500_000
+REMEMBERED = 1_500_000
 PIECES = 4096
 
 #: Ids with the characters each covers, in text order.
@@ -98,7 +99,8 @@ class Encoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.codes: dict[bytes, int] = {}
+        self.codes: defaultdict[bytes, int] = defaultdict()
+        self.codes.default_factory = self.codes.__len__  # a new piece takes the next number
         self.flat, self.start, self.length = np.zeros(0, "<u4"), np.zeros(0, np.int64), np.zeros(0, np.int64)
 
     def _learn(self, pieces: list[str]) -> None:
@@ -114,8 +116,8 @@ class Encoder:
 
     def _encode(self, texts: list[str]) -> Iterator[np.ndarray]:
         codes, known = self.codes, len(self.codes)
-        pieces = [np.fromiter((codes.setdefault(p, len(codes)) for p in text.encode().split()), np.int64) for text in texts]
-        new = [p.decode() for p in islice(codes, known, None)]
+        pieces = [np.fromiter(map(codes.__getitem__, text.encode().split()), np.int64) for text in texts]
+        new = [p.decode() for p in islice(reversed(codes), len(codes) - known)][::-1]
         if new:
             self._learn(new)
         for piece in pieces:
