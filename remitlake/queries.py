@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from remitlake.operators import envelopes as env
 from remitlake.operators import approx, files, lifecycle, merge, metrics, payloads, quality, rates, turnover
-from remitlake.operators import batches, sessions
-from remitlake.plans import archive, company, current, daily, legacy, staging
+from remitlake.operators import batches, network, quotes, recovery, revisions, sessions, shifts
+from remitlake.plans import archive, company, current, daily, legacy, senders, staging
 from remitlake.plans.daily import Warehouse
 from remitlake.plans.ingest import ingest_records
 from remitlake.schemas import ENVELOPE
@@ -169,6 +169,15 @@ def metrics_cube(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def mart_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """How each daily load changed the mart, from the landing table after ingest."""
+    t = _tables(spark, folder)
+    landed = current.all_messages(t.landed_messages, t.topic_records)
+    return revisions.mart_revisions(
+        t.staged_transactions, payloads.extract_transactions(landed), t.staged_rates, payloads.extract_rates(landed)
+    )
+
+
 # --- rates ---------------------------------------------------------------------
 
 
@@ -290,6 +299,24 @@ def account_balance_daily(spark: SparkSession, folder: str) -> DataFrame:
     return turnover.account_balance_daily(_current(_tables(spark, folder)))
 
 
+def convert_at_last_quote(spark: SparkSession, folder: str, base: int = 840) -> DataFrame:
+    """Every current operation valued at the last quote before it was executed."""
+    t = _tables(spark, folder)
+    return quotes.convert_at_last_quote(_current(t), _current_rates(t), base)
+
+
+def turnover_change_drilldown(spark: SparkSession, folder: str, threshold: float = 0.1, base: int = 840) -> DataFrame:
+    """The combinations of currency, country and type that made each day's turnover change."""
+    conv = _converted(_tables(spark, folder), base)
+    days = turnover.day_spine(conv)
+    return shifts.change_drilldown(conv, days.where(F.col("day") > days.agg(F.min("day")).scalar()), threshold)
+
+
+def turnover_level_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    """Since when each currency's turnover has been on its present level, and the levels before."""
+    return shifts.level_shifts(_current(_tables(spark, folder)))
+
+
 # --- operations ----------------------------------------------------------------
 
 
@@ -345,9 +372,26 @@ def sender_concentration(spark: SparkSession, folder: str) -> DataFrame:
     return lifecycle.sender_concentration(_current(_tables(spark, folder)))
 
 
+def linked_accounts(spark: SparkSession, folder: str, least_payments: int = 2) -> DataFrame:
+    """Groups of accounts that repeatedly move money among each other."""
+    return network.linked_accounts(_current(_tables(spark, folder)), least_payments)
+
+
+def circular_payments(spark: SparkSession, folder: str, most: int = 4, hours: int = 72) -> DataFrame:
+    """Money that returns to its sender through other accounts within days."""
+    return network.circular_payments(_current(_tables(spark, folder)), most, hours)
+
+
 # --- sketches and samples ------------------------------------------------------------
 
 
+def distinct_senders_range(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct senders per currency for every range of days, from stored daily summaries."""
+    table = senders.summary_table(spark, new_work_dir(spark, "senders"))
+    senders.summarise_days(table, _current(_tables(spark, folder)))
+    return senders.distinct_senders(table)
+
+
 def approx_distinct_senders_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate distinct senders per day and currency."""
     return approx.approx_distinct_senders_daily(_current(_tables(spark, folder)))
@@ -407,6 +451,20 @@ def csv_export_files(spark: SparkSession, folder: str) -> DataFrame:
     return company.read_exports(spark, _tables(spark, folder).export_files, new_work_dir(spark, "csv-exports"))
 
 
+def recover_operation_ids(spark: SparkSession, folder: str, days: int = 7) -> DataFrame:
+    """The operations behind reports of any service whose only fault is their operation id."""
+    t = _tables(spark, folder)
+    exports = company.read_exports(spark, t.export_files, new_work_dir(spark, "recovery"))
+    lines = t.file_transactions.unionByName(exports)
+    operations = files.consolidate_feeds(_current(t), files.ingest_file_exports(lines))
+    lost = (
+        recovery.lost_messages(current.all_messages(t.landed_messages, t.topic_records))
+        .unionByName(recovery.lost_lines(t.file_transactions, "files"))
+        .unionByName(recovery.lost_lines(exports, "exports"))
+    )
+    return recovery.recover_operation_ids(lost.checkpoint(), operations, days)
+
+
 # --- quality -------------------------------------------------------------------------
 
 
