@@ -136,7 +136,7 @@ def viterbi(scores: np.ndarray, switch: float = SWITCH) -> np.ndarray:
 def label(texts: list[str], model: Model) -> Iterator[tuple[str, float, str]]:
     """Main language, score and spans (``lang:start:end``, in characters) of each text."""
     codes: dict[str, int] = {}
-    coded = [[codes.setdefault(w, len(codes)) for w in WORDS.findall(t.lower())] for t in texts]
+    coded = [np.array([codes.setdefault(w, len(codes)) for w in WORDS.findall(t.lower())], dtype=np.int64) for t in texts]
     if not codes or not model.languages:
         yield from ((UNKNOWN, 0.0, "") for _ in texts)
         return
@@ -144,9 +144,9 @@ def label(texts: list[str], model: Model) -> Iterator[tuple[str, float, str]]:
     table = model.scores(words)
     odds = np.exp(table - table.max(axis=1, keepdims=True))
     odds /= odds.sum(axis=1, keepdims=True)
-    letters = np.array([len(w) for w in words])
+    letters = np.array([sum(map(str.isalpha, w)) for w in words])  # signs such as ½ and ² count as word characters, too
     for text, code in zip(texts, coded):
-        if not code:
+        if not letters[code].any():
             yield UNKNOWN, 0.0, ""
             continue
         path = viterbi(table[code])

@@ -1,10 +1,11 @@
 """Mix sources to target shares by entropy balancing.
 
 Of all ways to repeat or drop documents so that every source supplies its target
-number of words, entropy balancing picks the one closest to the corpus as it is.
-Its dual is convex with one multiplier per source; Newton steps solve it, and a
-document's rate is the exponential of its source's multiplier.  Rates are then
-rounded into whole copies.
+number of words, entropy balancing picks the one closest to taking each document once.
+Its dual is convex with one multiplier per source.  Newton steps solve it, and a
+document's rate is the exponential of the multiplier times its size: a source that must
+grow repeats its long documents first, one that must shrink drops them first.  Rates are
+then rounded into whole copies.
 """
 
 from __future__ import annotations
@@ -16,8 +17,8 @@ from remitlake.llm.common import numbered, read_documents, row_key, saved, word_
 
 WEIGHTS = (1, 2, 3)
 MAX_REPEATS = 3
-#: Newton converges quadratically once near, and gains at least one unit of log rate a step before.
-NEWTON_STEPS = 60
+#: Newton steps, each halving the interval that holds the multiplier where it would leave it.
+NEWTON_STEPS = 80
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...], max_repeats: int) -> DataFrame:
@@ -32,12 +33,13 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...], max_repeats: int)
     turn = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
     weight = F.element_at(F.array(*[F.lit(float(w)) for w in weights]), (turn % len(weights) + 1).cast("int"))
     limit = F.lit(float(max_repeats)) * F.col("source_size")
-    by_limit = Window.orderBy("binds_at", F.col("source").asc_nulls_last())
+    by_limit = Window.orderBy("binds_at", "turn")
     before = by_limit.rowsBetween(Window.unboundedPreceding, -1)
     onward = by_limit.rowsBetween(Window.currentRow, Window.unboundedFollowing)
     everything = Window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     levels = (
-        totals.withColumn("weight", weight)
+        totals.withColumn("turn", turn)
+        .withColumn("weight", weight)
         .withColumn("limit", limit)
         .withColumn("binds_at", F.col("limit") / F.col("weight"))
         .withColumn(
@@ -46,29 +48,45 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...], max_repeats: int)
             / F.sum("weight").over(onward),
         )
         # The first source whose limit is not reached sets the level for itself and all after it.
-        .withColumn("common", F.min_by("level", F.when(F.col("level") <= F.col("binds_at"), F.col("binds_at"))).over(everything))
+        .withColumn("common", F.min_by("level", F.when(F.col("level") <= F.col("binds_at"), F.struct("binds_at", "turn"))).over(everything))
     )
     target = F.least(F.col("limit"), F.coalesce("common", F.lit(float("inf"))) * F.col("weight"))
     return levels.select("source", "source_size", target.alias("target"))
 
 
-def balanced_rate(source_size: Column, target: Column, max_repeats: int) -> Column:
-    """Expected copies of each document of a source.
+def multiplier(sizes: Column, target: Column, max_repeats: int) -> Column:
+    """The dual solution of one source, per word, from its documents counted by size (structs of ``size`` and ``n``).
 
-    Minimises the sum over documents of ``size * (rate * log(rate) - rate + 1)``
-    subject to ``sum(size * rate) = target`` in every source.  Weighing the
-    entropy by words keeps a document's length from driving its rate.  The dual's
-    gradient and curvature are sums over documents that reduce to the source's
-    size, so the documents are read once and the steps run on one row per source.
+    Minimises the sum over documents of ``rate * log(rate) - rate + 1`` subject to
+    ``sum(size * rate) = target`` and ``rate <= max_repeats``.  The dual's gradient and
+    curvature are sums over documents, which reduce to sums over the distinct sizes.
     """
-    size = source_size.cast("double")
+    longest = F.array_max(F.transform(sizes, lambda d: d["size"])).cast("double")
+    most = F.lit(float(max_repeats))
 
-    def newton(dual: Column, _: Column) -> Column:
-        supplied = size * F.exp(dual)
-        return dual - (supplied - target) / supplied
+    def newton(state: Column, _: Column) -> Column:
+        def add(total: Column, doc: Column) -> Column:
+            tilt = F.exp(state["at"] * doc["size"] / longest)
+            words = doc["n"] * doc["size"]
+            return F.struct(
+                (total["words"] + words * F.least(tilt, most)).alias("words"),
+                (total["slope"] + F.when(tilt < most, words * tilt * doc["size"] / longest).otherwise(0.0)).alias("slope"),
+            )
 
-    dual = F.aggregate(F.sequence(F.lit(1), F.lit(NEWTON_STEPS)), F.lit(0.0), newton)
-    return F.when((size > 0) & (target > 0), F.least(F.exp(dual), F.lit(float(max_repeats)))).otherwise(0.0)
+        nothing = F.struct(F.lit(0.0).alias("words"), F.lit(0.0).alias("slope"))
+
+        def move(total: Column) -> Column:
+            over = total["words"] > target
+            low, high = F.when(over, state["low"]).otherwise(state["at"]), F.when(over, state["at"]).otherwise(state["high"])
+            ahead = state["at"] - F.try_divide(total["words"] - target, total["slope"])
+            inside = (ahead > low) & (ahead < high)
+            return F.struct(F.when(inside, ahead).otherwise((low + high) / 2).alias("at"), low.alias("low"), high.alias("high"))
+
+        return F.aggregate(sizes, nothing, add, move)
+
+    # At the ends even one word alone is repeated as often as allowed, or hardly taken.
+    start = F.struct(F.lit(0.0).alias("at"), (longest * -50).alias("low"), (longest * max_repeats).alias("high"))
+    return F.aggregate(F.sequence(F.lit(1), F.lit(NEWTON_STEPS)), start, newton, lambda state: state["at"] / longest)
 
 
 def _settle(residual: Column, spare: Column) -> Column:
@@ -97,26 +115,35 @@ def copies(
     """``doc_id``, ``key``, ``source``, ``size``, ``source_size``, ``target``, ``copies`` of every row.
 
     Each source's documents are ranked by falling size and copies are given out
-    evenly along the ranks, which keeps a source within half its largest document
-    of its target.  A few documents of each order of magnitude then absorb that
+    along the ranks as the sum of rates grows, which keeps a source within half its
+    largest document of its target.  A few documents of each order of magnitude then absorb that
     rest.  Only ids and sizes are shuffled, and reruns agree.  A null text has
     size 0; null is a source like any other; repeated rows are rounded one by
     one; an empty table gives an empty result.
     """
     rows = saved(docs.select("doc_id", row_key().alias("key"), "source", word_count().alias("size")))
     histogram = rows.groupBy("source", "size").agg(F.count("*").alias("same_size"))
-    rates = source_targets(rows.select("source", "size"), weights, max_repeats).select(
+    # One row per distinct size: as many as the longest text has words, at most.
+    worded = F.when(F.col("size") > 0, F.struct("size", F.col("same_size").alias("n")))
+    counted = histogram.groupBy(F.col("source").alias("counted")).agg(F.sort_array(F.collect_list(worded)).alias("sizes"))
+    targets = source_targets(rows.select("source", "size"), weights, max_repeats)
+    rates = targets.join(counted, F.col("source").eqNullSafe(F.col("counted"))).select(
         F.col("source").alias("of"), "source_size", "target",
-        balanced_rate(F.col("source_size"), F.col("target"), max_repeats).alias("rate"),
+        F.when(F.size("sizes") > 0, multiplier(F.col("sizes"), F.col("target"), max_repeats)).otherwise(0.0).alias("multiplier"),
     )
-    larger = Window.partitionBy("source").orderBy(F.desc("size")).rowsBetween(Window.unboundedPreceding, -1)
-    # One row per distinct size: as many as the longest text has words, at most.
-    ranks = histogram.withColumn("larger", F.coalesce(F.sum("same_size").over(larger), F.lit(0)))
-    ranks = ranks.join(rates, F.col("source").eqNullSafe(F.col("of"))).select(
-        "of", F.col("size").alias("of_size"), "larger", "source_size", "target", "rate"
+    larger = Window.partitionBy("of").orderBy(F.desc("of_size")).rowsBetween(Window.unboundedPreceding, -1)
+    rate = F.least(F.exp(F.col("multiplier") * F.col("size")), F.lit(float(max_repeats)))
+    ranks = histogram.join(rates, F.col("source").eqNullSafe(F.col("of"))).select(
+        "of", F.col("size").alias("of_size"), "same_size", "source_size", "target", rate.alias("rate")
     )
+    ranks = saved(ranks.select(
+        "of", "of_size", "source_size", "target", "rate",
+        F.coalesce(F.sum("same_size").over(larger), F.lit(0)).alias("larger"),
+        F.coalesce(F.sum(F.col("same_size") * F.col("rate")).over(larger), F.lit(0.0)).alias("before"),
+    ))
     place = F.col("larger") + F.col("among_equals")
-    given = F.floor(F.col("rate") * (place + 1) + 0.5) - F.floor(F.col("rate") * place + 0.5)
+    due = F.col("before") + F.col("rate") * F.col("among_equals")
+    given = F.floor(due + F.col("rate") + 0.5) - F.floor(due + 0.5)
     rounded = saved(
         numbered(rows, ["source", "size"], [F.col("doc_id")], "among_equals")
         .join(ranks, F.col("source").eqNullSafe(F.col("of")) & (F.col("size") == F.col("of_size")))

@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import pandas as pd
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,7 +66,7 @@ class Kind:
     """
 
     name: str
-    pattern: re.Pattern
+    pattern: re.Pattern | regex.Pattern
     check: Callable[[str], bool]
     score: float
     context: re.Pattern
@@ -73,15 +74,24 @@ class Kind:
     certain: bool = False
 
 
+def from_start_of(characters: str, rest: str) -> regex.Pattern:
+    """``characters`` once or more, then ``rest``, searched only from where a run of them starts.
+
+    A match that fails there fails from every later character of the run as well, so long
+    runs take linear time.  A run cut by the match before it starts at that match's end.
+    """
+    return regex.compile(rf"(?:\G|(?<![{characters}]))[{characters}]++{rest}")
+
+
 def words(*found: str) -> re.Pattern:
     return re.compile(r"\b(?:" + "|".join(found) + r")\b", re.IGNORECASE)
 
 
 KINDS = (
-    Kind("email", re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"), lambda s: True,
+    Kind("email", from_start_of("A-Za-z0-9._%+-", r"@[A-Za-z0-9-]++(\.[A-Za-z0-9-]+)+"), lambda s: True,
          0.9, words("e-?mail", "mail", "contact", "correo", "courriel"), "@", True),
-    Kind("ip", re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
-         lambda s: all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in s.split(".")),
+    Kind("ip", from_start_of("0-9", r"(\.[0-9]++)(\.[0-9]++)(\.[0-9]+)"),
+         lambda s: all(len(p := part.lstrip("0")) <= 3 and int(p or 0) <= 255 for part in s.split(".")),
          0.6, words("ip", "address", "host", "server", "adresse"), ".", True),
     Kind("card", re.compile(r"[0-9]([\x20-]?[0-9])+"), lambda s: digits_between(13, 19)(s) and luhn(s),
          0.7, words("card", "visa", "mastercard", "credit", "karte", "carte", "tarjeta"), "", True),
