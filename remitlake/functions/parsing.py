@@ -90,9 +90,16 @@ def strict_json(text: Column) -> Column:
 
     The parser stops after the first value, so the text is parsed as the only
     element of an array: anything that follows the object breaks the array.
+    Only a text that closes the array itself could hide more behind it; one
+    that may is also parsed as a field with another after it.
     """
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    alone = F.rtrim(text).endswith("}") & F.try_variant_get(wrapped, "$[1]", "variant").isNull()
+    followed = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit(',"end":0}')))
+    alone = (
+        F.rtrim(text).endswith("}")
+        & F.try_variant_get(wrapped, "$[1]", "variant").isNull()
+        & F.when(text.rlike(r"\}\s*\]"), F.try_variant_get(followed, "$.end", "int").isNotNull()).otherwise(True)
+    )
     found = F.try_variant_get(wrapped, "$[0]", "variant")
     return F.when(alone & F.schema_of_variant(found).startswith("OBJECT"), found)
 

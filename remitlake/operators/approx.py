@@ -87,7 +87,9 @@ def sampled_turnover_estimate(tx: DataFrame, fraction: float = 0.01, seed: int =
 
     Each done operation enters the sample with probability ``fraction``.
     The Horvitz-Thompson estimate is sum(sampled)/f with variance
-    (1-f)/f^2 * sum(sampled^2); stratum sizes are counted exactly.
+    (1-f)/f * sum(amount^2).  Stratum sizes and squares are summed over all
+    rows: a sample rarely holds the largest amounts, which make up most of
+    the variance, so intervals from sampled squares would be too narrow.
     """
     rows = tx.where(F.col("status") == "done").select(
         F.to_date("transaction_dt").alias("day"), "currency_code", F.col("amount").cast("double").alias("a")
@@ -97,10 +99,10 @@ def sampled_turnover_estimate(tx: DataFrame, fraction: float = 0.01, seed: int =
         F.count(F.lit(1)).alias("rows"),
         F.count_if("_in").alias("sample_rows"),
         F.coalesce(F.sum(F.when(F.col("_in"), F.col("a"))), F.lit(0.0)).alias("_s"),
-        F.coalesce(F.sum(F.when(F.col("_in"), F.col("a") * F.col("a"))), F.lit(0.0)).alias("_s2"),
+        F.sum(F.col("a") * F.col("a")).alias("_s2"),
     )
     estimate = F.col("_s") / F.lit(fraction)
-    half = F.lit(z) * F.sqrt(F.lit((1 - fraction) / (fraction * fraction)) * F.col("_s2"))
+    half = F.lit(z) * F.sqrt(F.lit((1 - fraction) / fraction) * F.col("_s2"))
     return per.select(
         "day",
         "currency_code",

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from remitlake.operators.files import FILE_LINE_KEY, consolidate_feeds, file_rejects, ingest_file_exports
 from remitlake.operators.merge import RATE_KEY, RATE_ORDER, TRANSACTION_KEY, TRANSACTION_ORDER, upsert
-from remitlake.operators.payloads import extract_rates, extract_transactions, validate_transactions
+from remitlake.operators.payloads import extract_rates, extract_transactions, validate_rates, validate_transactions
 from remitlake.operators.rates import rates_last_of_day
 from remitlake.operators.turnover import company_turnover
 from remitlake.plans.archive import write_by_day
@@ -34,7 +34,7 @@ def turnover_of_all_services(spark: SparkSession, t: Tables, root: str, base: in
     """Land the log, consolidate all feeds by day, and write and return the company's turnover."""
     ingest_records(spark, t.topic_records, f"{root}/landing", f"{root}/quarantine/records", t.landed_messages)
     landed = read_landing(spark, f"{root}/landing", base=t.landed_messages)
-    write_quarantine(validate_transactions(landed), f"{root}/quarantine/messages", ["object_id"])
+    write_quarantine(validate_transactions(landed).unionByName(validate_rates(landed)), f"{root}/quarantine/messages", ["object_id"])
     messages = upsert(t.staged_transactions, extract_transactions(landed), TRANSACTION_KEY, TRANSACTION_ORDER)
     rates = upsert(t.staged_rates, extract_rates(landed), RATE_KEY, RATE_ORDER)
 

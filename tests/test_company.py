@@ -5,7 +5,8 @@ from collections import defaultdict
 
 from remitlake import queries
 from remitlake.operators.metrics import global_metrics
-from remitlake.plans import daily
+from remitlake.operators.payloads import validate_rates
+from remitlake.plans import company, daily
 from remitlake.plans.daily import Warehouse
 from remitlake.sources.files import csv_records
 from remitlake.sources.tables import Tables
@@ -76,3 +77,11 @@ def test_company_turnover_counts_every_service(spark, sf01):
     assert len({(r["day"], r["country"]) for r in rows}) == len(rows)
     messages = sum(r["operations"] for r in queries.country_flows(spark, sf01).collect())
     assert sum(r["operations"] for r in rows) > messages
+
+
+def test_rejected_rates_are_quarantined_too(spark, sf01, scratch):
+    t = Tables(spark, sf01)
+    company.turnover_of_all_services(spark, t, scratch)
+    kept = {r["object_id"] for r in spark.read.parquet(f"{scratch}/quarantine/messages").collect()}
+    rates = {r["object_id"] for r in validate_rates(t.landed_messages).collect()}
+    assert rates and rates <= kept

@@ -5,9 +5,10 @@ import datetime as dt
 import decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from remitlake import queries
-from remitlake.operators import turnover
+from remitlake.operators import approx, turnover
 from tests.helpers import normalise, rows_of
 
 D = decimal.Decimal
@@ -239,3 +240,15 @@ def test_sampled_estimate_is_consistent(spark, sf01, current_tx):
         assert 0 <= r["sample_rows"] <= r["rows"] and r["ci_low"] <= r["estimate"] <= r["ci_high"]
     sampled, total = sum(r["sample_rows"] for r in rows), sum(r["rows"] for r in rows)
     assert abs(sampled / total - 0.5) < 0.05
+
+
+def test_sampled_intervals_hold_the_exact_sum(spark):
+    """A few very large amounts make up most of each stratum, and most samples miss them."""
+    rows = spark.range(300 * 1000).select(
+        F.lit("done").alias("status"), (F.col("id") % 300).cast("int").alias("currency_code"),
+        F.lit("2025-03-01").cast("timestamp_ntz").alias("transaction_dt"),
+        F.floor(F.exp(F.randn(3) * 2 + 8)).alias("amount"),
+    ).checkpoint()
+    exact = {r["currency_code"]: r["s"] for r in rows.groupBy("currency_code").agg(F.sum("amount").alias("s")).collect()}
+    found = approx.sampled_turnover_estimate(rows, fraction=0.05).collect()
+    assert sum(r["ci_low"] <= exact[r["currency_code"]] <= r["ci_high"] for r in found) >= 0.9 * len(exact)

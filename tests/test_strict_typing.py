@@ -27,9 +27,12 @@ def test_envelopes_need_strings_and_strict_json(spark):
         json.dumps(good) + " trailing",
         json.dumps(good | {"object_id": "b", "object_type": 7}),
         json.dumps(good | {"object_id": "c", "sent_dttm": SENT + "\n"}),
+        json.dumps(good) + '] {"x":1}',
+        json.dumps(good) + '} {"x":1}',
+        json.dumps(good | {"object_id": "d", "payload": [{"x": [{"y": 1}]}]}),
     ]
     got = {r["offset"]: r for r in _envelopes(spark, texts)}
-    assert sorted(got) == [0, 5, 6]
+    assert sorted(got) == [0, 5, 6, 9]
     assert got[5]["object_type"] is None and got[6]["sent_dttm"] is None
 
 
