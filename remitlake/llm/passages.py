@@ -8,11 +8,14 @@ others are then compared themselves.
 
 The passages confirmed that way are compiled into Aho-Corasick automata over words, one
 for each shard of documents with the passages that its documents repeat, and every
-document is streamed once through the automaton of its shard to find all occurrences.
+document runs once through the automaton of its shard to find all occurrences.
+
+Texts are dealt to their shards once.  Each step brings its hashes or passages to them.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from itertools import chain, repeat
 
@@ -33,8 +36,6 @@ PHRASE = 5
 SHARD_DOCUMENTS = 1000
 #: First letters of words; the second letters tell those with the same first one apart.
 FAN = 256
-#: Kinds of rows dealt to a shard, in the order in which its task needs them.
-COPY, PASSAGES, DOCUMENT = range(3)
 MIX = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -108,43 +109,53 @@ def copies(docs: DataFrame) -> DataFrame:
     return ids.join(firsts, ["wide", "narrow"]).where("doc > first").select("doc")
 
 
-def repeated_runs(texts: DataFrame, whole: DataFrame) -> DataFrame:
-    """``hash``, ``doc`` and ``first``: the runs of each document that one with a smaller id holds, and the smallest.
+def _by_doc(rows: pa.Table, *columns: str) -> dict[int, list[tuple]]:
+    """The rows brought to a shard, listed for each document."""
+    found = defaultdict(list)
+    for doc, *values in zip(*(rows[c].to_pylist() for c in ("doc", *columns))):
+        found[doc].append(tuple(values))
+    return found
 
-    ``texts`` has ``doc`` and ``text``.  A copy of a whole text (``whole``) repeats all
-    its runs; it need not be compared.
-    """
 
-    @F.pandas_udf("array<bigint>")
-    def candidates(texts: pd.Series, shared: pd.Series) -> pd.Series:
-        made = []
-        for text, phrases in zip(texts, shared):
-            hashes, stands_for = runs((text or "").encode().split())
-            made.append(np.unique(hashes[np.isin(stands_for, phrases)]))
-        return pd.Series(made, dtype=object)
-
-    phrases = texts.select(F.explode(_hashes(F.col("text"))).alias("hash"), "doc")
-    shared = _later(phrases, every=True).groupBy("doc").agg(F.collect_set("hash").alias("shared"))
-    shared = shared.join(whole, "doc", "left_anti")
-    compared = texts.join(shared, "doc").select(F.explode(candidates(F.col("text"), F.col("shared"))).alias("hash"), "doc")
-    return _later(compared, every=False)
-
-
-def _stretches(text: Column, hashes: Column) -> Column:
-    """The passages of a text whose runs are all among ``hashes``, one a line."""
-
-    @F.pandas_udf("string")
-    def cut(texts: pd.Series, wanted: pd.Series) -> pd.Series:
-        made = []
-        for text, hashes in zip(texts, wanted):
-            words = (text or "").encode().split()
-            inside = np.isin(runs(words)[0], hashes).astype(np.int8)
+def _texts(documents: pa.Table, wanted: dict) -> Iterator[tuple[int, list[bytes]]]:
+    """The words of the wanted documents of a shard, one at a time."""
+    for doc, text in zip(documents["doc"].to_pylist(), documents["text"]):
+        if doc is not None and doc in wanted:
+            yield doc, (text.as_py() or "").encode().split()
+
+
+def _candidates(documents: pa.Table, phrases: pa.Table) -> pa.Table:
+    """The runs of a shard's documents whose phrase other documents hold, too.
+
+    A copy of a whole text repeats all its runs and need not be compared; it comes with a null phrase.
+    """
+    shared = _by_doc(phrases, "hash")
+    docs, found = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for doc, words in _texts(documents, shared):
+        marks = [h for h, in shared[doc]]
+        if None not in marks:
+            hashes, stands_for = runs(words)
+            found.append(np.unique(hashes[np.isin(stands_for, marks)]))
+            docs.append(np.full(len(found[-1]), doc))
+    return pa.table({"hash": np.concatenate(found), "doc": np.concatenate(docs)})
+
+
+def _passages(documents: pa.Table, runs_of: pa.Table) -> pa.Table:
+    """Passages of a shard's documents, one a line, for each shard where later documents repeat them."""
+    rows = []
+    for doc, words in _texts(documents, found := _by_doc(runs_of, "target", "hash")):
+        by_target = defaultdict(list)
+        for target, run in found[doc]:
+            by_target[target].append(run)
+        hashes = runs(words)[0]
+        for target, wanted in by_target.items():
+            inside = np.isin(hashes, wanted).astype(np.int8)
             edges = np.flatnonzero(np.diff(inside, prepend=0, append=0)).tolist()
             lines = [b" ".join(words[a : b + RUN - 1]) for a, b in zip(edges[::2], edges[1::2])]
-            made.append(b"\n".join(lines).decode())
-        return pd.Series(made, dtype=object)
-
-    return cut(text, hashes)
+            rows.append((target, doc, b"\n".join(lines).decode()))
+    columns = zip(*rows) if rows else [[]] * 3
+    kinds = pa.int64(), pa.int64(), pa.string()
+    return pa.table([pa.array(c, k) for c, k in zip(columns, kinds)], names=["shard", "doc", "passages"])
 
 
 class PassageAutomaton:
@@ -193,36 +204,29 @@ class PassageAutomaton:
         return np.cumsum(edges[:-1]) > 0
 
 
-def _locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Stream the rows of each shard: its copies and passages first, then its documents."""
-    current, automaton, whole = None, PassageAutomaton(), set()
-    for batch in batches:
-        made = []
-        for shard, kind, doc, text in zip(*(column.to_pylist() for column in batch.columns)):
-            if shard != current:
-                current, automaton, whole = shard, PassageAutomaton(), set()
-            if kind == COPY:
-                whole.add(doc)
-            elif kind == PASSAGES:
-                automaton.add(text, doc)
-            else:
-                words = (text or "").encode().split()
-                if doc is None:
-                    removed = np.zeros(len(words), dtype=bool)
-                elif doc in whole:
-                    removed = np.full(len(words), len(words) >= RUN)
-                else:
-                    removed = automaton.covered(words, doc)
-                n_removed = int(removed.sum())
-                if n_removed:
-                    kept = [words[i] for i in np.flatnonzero(~removed).tolist()]
-                else:
-                    kept = words
-                made.append((doc, len(words), n_removed, b" ".join(kept).decode()))
-        columns = zip(*made) if made else [[]] * 4
-        kinds = pa.int64(), pa.int64(), pa.int64(), pa.string()
-        names = ["doc_id", "n_words", "n_removed", "kept"]
-        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=names)
+def _locate(documents: pa.Table, passages: pa.Table) -> pa.Table:
+    """What is left of a shard's documents.  Copies of whole texts come without passages."""
+    automaton, whole = PassageAutomaton(), set()
+    for doc, text in zip(passages["doc"].to_pylist(), passages["passages"].to_pylist()):
+        if text is None:
+            whole.add(doc)
+        else:
+            automaton.add(text, doc)
+    made = []
+    for doc, text in zip(documents["doc"].to_pylist(), documents["text"]):
+        words = (text.as_py() or "").encode().split()
+        if doc is None:
+            removed = np.zeros(len(words), dtype=bool)
+        elif doc in whole:
+            removed = np.full(len(words), len(words) >= RUN)
+        else:
+            removed = automaton.covered(words, doc)
+        n_removed = int(removed.sum())
+        kept = [words[i] for i in np.flatnonzero(~removed).tolist()] if n_removed else words
+        made.append((doc, len(words), n_removed, b" ".join(kept).decode()))
+    columns = zip(*made) if made else [[]] * 4
+    kinds = pa.int64(), pa.int64(), pa.int64(), pa.string()
+    return pa.table([pa.array(c, k) for c, k in zip(columns, kinds)], names=["doc_id", "n_words", "n_removed", "kept"])
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -230,26 +234,30 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     Runs are judged on the texts as they come in.  A null text has no words; rows
     with a null id keep all words and count for no other; rows that share an id do
-    not count against each other.  Other columns are ignored.
+    not count against each other.  Other columns are ignored.  A worker holds one
+    shard's texts, about ``SHARD_DOCUMENTS`` of them, with the passages they repeat.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc"), "text")
     shards = rows.count() // SHARD_DOCUMENTS + 1
 
     def shard(key: Column) -> Column:
-        return F.pmod(F.xxhash64(key), F.lit(shards)).alias("shard")
-
-    texts = rows.where("doc is not null")
-    whole = copies(docs)
-    repeated = repeated_runs(texts, whole).select("first", shard(F.col("doc")), "hash")
-    wanted = repeated.groupBy("first", "shard").agg(F.collect_set("hash").alias("hashes"))
-    passages = texts.join(wanted, F.col("doc") == F.col("first")).select(
-        "shard", F.lit(PASSAGES).alias("kind"), "doc", _stretches(F.col("text"), F.col("hashes")).alias("text")
-    )
-    marked = whole.select(shard(F.col("doc")), F.lit(COPY).alias("kind"), "doc", F.lit(None).cast("string").alias("text"))
+        return F.pmod(F.xxhash64(key), F.lit(shards))
+
     key = F.when(F.col("doc").isNull(), F.xxhash64("text")).otherwise(F.col("doc"))
-    streamed = rows.select(shard(key), F.lit(DOCUMENT).alias("kind"), "doc", "text")
-    dealt = marked.unionByName(passages).unionByName(streamed).repartition("shard").sortWithinPartitions("shard", "kind")
-    return dealt.mapInArrow(_locate, "doc_id bigint, n_words bigint, n_removed bigint, kept string")
+    texts = rows.select(shard(key).alias("shard"), "doc", "text").groupBy("shard")
+    whole = copies(docs).select(shard(F.col("doc")).alias("shard"), "doc")
+
+    phrases = _later(rows.where("doc is not null").select(F.explode(_hashes(F.col("text"))).alias("hash"), "doc"), every=True)
+    phrases = phrases.select(shard(F.col("doc")).alias("shard"), "doc", "hash")
+    phrases = phrases.unionByName(whole.withColumn("hash", F.lit(None).cast("long")))
+    compared = texts.cogroup(phrases.groupBy("shard")).applyInArrow(_candidates, "hash bigint, doc bigint")
+
+    repeated = _later(compared, every=False)
+    wanted = repeated.select(shard(F.col("first")).alias("shard"), F.col("first").alias("doc"), shard(F.col("doc")).alias("target"), "hash")
+    wanted = wanted.distinct().groupBy("shard")
+    passages = texts.cogroup(wanted).applyInArrow(_passages, "shard bigint, doc bigint, passages string")
+    passages = passages.unionByName(whole.withColumn("passages", F.lit(None).cast("string")))
+    return texts.cogroup(passages.groupBy("shard")).applyInArrow(_locate, "doc_id bigint, n_words bigint, n_removed bigint, kept string")
 
 
 def remove_repeats_in_documents(spark: SparkSession, folder: str) -> DataFrame:
