@@ -90,6 +90,18 @@ def merge_into(table: DayTable, updates: DataFrame, keys: list[str], order: list
     return days
 
 
+def put_rows(table: DayTable, rows: DataFrame, keys: DataFrame) -> list:
+    """Make ``rows`` all that ``table`` holds under ``keys`` (one or more columns); return the rewritten days."""
+    held = table.read().select(*dict.fromkeys([*keys.columns, table.day_column])).join(keys, keys.columns, "left_semi")
+    new = rows.select(table.day_of.alias(table.day_column))
+    days = sorted(r[0] for r in held.select(table.day_column).unionByName(new).distinct().collect())
+    if days:
+        columns = [f.name for f in table.schema.fields]
+        kept = table.read_days(days).join(keys, keys.columns, "left_anti").select(*columns)
+        table.replace_days(kept.unionByName(rows.select(*columns)), days)
+    return days
+
+
 def load_messages(
     spark: SparkSession,
     messages: DataFrame,

@@ -7,6 +7,8 @@ fresh folder under ``spark.checkpoint.dir`` and return what they read back.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,7 @@ from remitlake.session import configure, new_work_dir
 from remitlake.sources.landing import read_landing
 from remitlake.sources.sinks import write_quarantine
 from remitlake.sources.tables import Tables, table_glob
+from remitlake.streaming import alerts
 from remitlake.streaming import jobs as streaming
 
 
@@ -640,6 +643,15 @@ def stream_sender_sessions(spark: SparkSession, folder: str) -> DataFrame:
     return sessions.sessions(events.read(), "account_number_from", "transaction_dt")
 
 
+def settlement_alerts(spark: SparkSession, folder: str, limit_minutes: int = 60) -> DataFrame:
+    """Operations neither completed nor blocked within the limit of being queued, from a stream."""
+    root = new_work_dir(spark, "settlement-alerts")
+    configure(spark)
+    stream = streaming.log_stream(spark, table_glob(folder, "topic_records"))
+    table = alerts.settlement_alerts_stream(spark, stream, root, f"{root}/checkpoint", dt.timedelta(minutes=limit_minutes))
+    return table.read().drop("day")
+
+
 def dedup_stream_watermark(spark: SparkSession, folder: str) -> DataFrame:
     """Streaming dedup by message id with a five-minute lateness allowance."""
     root = new_work_dir(spark, "stream-dedup")

@@ -22,7 +22,7 @@ from remitlake.plans.ingest import QUARANTINE_KEY, ingest_records
 from remitlake.plans.staging import merge_into
 from remitlake.schemas import STAGED_TRANSACTION_COLUMNS, TOPIC_RECORD
 from remitlake.sources.day_table import DayTable
-from remitlake.sources.landing import read_landing
+from remitlake.sources.landing import land_batch, read_landing
 from remitlake.sources.sinks import write_quarantine
 
 
@@ -65,10 +65,15 @@ def ingest_stream(
     checkpoint: str,
     landed: DataFrame | None = None,
 ) -> None:
-    """Land each micro-batch against everything landed so far; late messages are kept."""
+    """Land each micro-batch against everything landed so far; late messages are kept.
+
+    Of several copies of a message the same one stays, whichever batches they come in.
+    """
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        ingest_records(batch.sparkSession, batch, landing_root, quarantine_root, landed)
+        parsed = parse_envelopes(batch)
+        write_quarantine(validate_envelopes(parsed), quarantine_root, QUARANTINE_KEY)
+        land_batch(batch.sparkSession, landing_root, dedup_messages(landable(parsed)), landed)
 
     run_until_caught_up(stream, handle, checkpoint)
 

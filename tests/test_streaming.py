@@ -1,5 +1,9 @@
 """Streams over a log split into several files, stopped and resumed from the checkpoint."""
 
+import datetime as dt
+import json
+from collections import defaultdict
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,8 +11,10 @@ from remitlake import queries
 from remitlake.operators import envelopes
 from remitlake.plans.daily import Warehouse
 from remitlake.sources.landing import append_landing, read_landing
-from remitlake.streaming import jobs
-from tests.helpers import rows_of
+from remitlake.operators.payloads import extract_transactions
+from remitlake.schemas import ENVELOPE, TOPIC_RECORD
+from remitlake.streaming import alerts, jobs
+from tests.helpers import norm_rows, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -62,11 +68,6 @@ def test_operation_state_stream_equals_upsert(spark, split_log, tmp_path):
 
 
 def test_watermark_dedup_drops_late_records(spark, tmp_path):
-    import datetime as dt
-    import json
-
-    from remitlake.schemas import TOPIC_RECORD
-
     def rec(oid, minute, offset):
         # Made-up envelopes for the test.
         value = json.dumps({"object_id": oid, "object_type": "TRANSACTION", "sent_dttm": f"2025-04-01T10:{minute:02d}:00", "payload": {}})
@@ -97,3 +98,65 @@ def test_hourly_and_session_streams_survive_restart(spark, split_log, tmp_path):
     once = sessions.sessions(events_once.read(), "account_number_from", "transaction_dt")
     split = sessions.sessions(events.read(), "account_number_from", "transaction_dt")
     assert rows_of(split) == rows_of(once)
+
+
+def _records(rows):
+    """Made-up log records: one for each (message id, payload)."""
+    values = [json.dumps({"object_id": i, "object_type": "TRANSACTION", "sent_dttm": "2025-04-01T10:00:00", "payload": p}) for i, p in rows]
+    at = dt.datetime(2025, 4, 1, 10, tzinfo=dt.timezone.utc)
+    return [(None, v.encode(), "t", 0, n, at, 0) for n, v in enumerate(values)]
+
+
+def test_the_same_copy_lands_in_any_split(spark, tmp_path):
+    copies = _records([("a", {"x": 7}), ("b", {"x": 1}), ("a", {"x": 5}), ("known", {"x": 1}), ("a", {"x": 6})])
+    history = spark.createDataFrame([("known", "TRANSACTION", copies[0][5], '{"x":9}')], ENVELOPE)
+    for name, batches in {"one": [copies], "many": [[c] for c in copies], "reversed": [[c] for c in reversed(copies)]}.items():
+        for i, rows in enumerate(batches):
+            spark.createDataFrame(rows, TOPIC_RECORD).coalesce(1).write.parquet(f"{tmp_path}/{name}/in/b{i}")
+        for run in range(2):  # the second run replays everything with a new checkpoint
+            stream = jobs.log_stream(spark, f"{tmp_path}/{name}/in/*/*.parquet", files_per_batch=1)
+            jobs.ingest_stream(spark, stream, f"{tmp_path}/{name}/landing", f"{tmp_path}/{name}/q", f"{tmp_path}/{name}/c{run}", history)
+        landed = read_landing(spark, f"{tmp_path}/{name}/landing", base=history).collect()
+        assert sorted((r["object_id"], r["payload"]) for r in landed) == [("a", '{"x":5}'), ("b", '{"x":1}'), ("known", '{"x":9}')]
+
+
+def expected_alerts(messages, limit):
+    queued, settled, now = {}, defaultdict(list), max(r["transaction_dt"] for r in messages)
+    for r in messages:
+        first = (r["transaction_dt"], r["object_id"], r["currency_code"], r["amount"])
+        if r["status"] == "queued":
+            queued[r["operation_id"]] = min(first, queued.get(r["operation_id"], first))
+        elif r["status"] in ("done", "blocked", "chargeback"):
+            settled[r["operation_id"]].append(r["transaction_dt"])
+    for operation, (at, _, currency, amount) in queued.items():
+        done = min((t for t in settled[operation] if t >= at), default=None)
+        if at + limit < now and (done is None or done > at + limit):
+            yield operation, at, at + limit, done, currency, amount
+
+
+def test_alerts_are_the_same_for_any_split_and_restart(spark, split_log, tmp_path):
+    folder, records, root = split_log
+    messages = extract_transactions(envelopes.dedup_messages(envelopes.landable(envelopes.parse_envelopes(records)))).collect()
+    expected = norm_rows(expected_alerts(messages, dt.timedelta(minutes=60)))
+    assert expected and rows_of(queries.settlement_alerts(spark, folder)) == expected
+    for slices in ([3, 1], [0, 1, 2, 3]):
+        found = alerts.settlement_alerts_stream(spark, _stream(spark, root, slices), f"{tmp_path}/a", f"{tmp_path}/c")
+        assert found.read().count() > 0
+    assert rows_of(found.read().drop("day")) == expected
+
+
+def test_a_late_settlement_withdraws_its_alert(spark, tmp_path):
+    def payload(status, minute, operation=1):
+        return {
+            "operation_id": f"{operation:032d}", "account_number_from": 1, "account_number_to": 2, "currency_code": 840, "country": "usa",
+            "status": status, "transaction_type": "sbp_incoming", "amount": 5, "transaction_dt": f"2025-04-01T{10 + minute // 60}:{minute % 60:02d}:00",
+        }
+
+    steps = [[("m1", payload("queued", 0))], [("m2", payload("queued", 90, 2))], [("m3", payload("done", 30))], [("m4", payload("done", 200, 3))]]
+    seen = []
+    for i, rows in enumerate(steps):
+        spark.createDataFrame(_records(rows), TOPIC_RECORD).coalesce(1).write.parquet(f"{tmp_path}/in/b{i}")
+        stream = jobs.log_stream(spark, f"{tmp_path}/in/*/*.parquet")
+        found = alerts.settlement_alerts_stream(spark, stream, f"{tmp_path}/a", f"{tmp_path}/c")
+        seen.append([int(r["operation_id"].replace("-", "")) for r in found.read().collect()])
+    assert seen == [[], [1], [], [2]]
