@@ -54,14 +54,14 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...], max_repeats: int)
     return levels.select("source", "source_size", target.alias("target"))
 
 
-def multiplier(sizes: Column, target: Column, max_repeats: int) -> Column:
+def multiplier(sizes: Column, longest: Column, target: Column, max_repeats: int) -> Column:
     """The dual solution of one source, per word, from its documents counted by size (structs of ``size`` and ``n``).
 
     Minimises the sum over documents of ``rate * log(rate) - rate + 1`` subject to
     ``sum(size * rate) = target`` and ``rate <= max_repeats``.  The dual's gradient and
     curvature are sums over documents, which reduce to sums over the distinct sizes.
+    ``longest`` is the greatest size, as a column of its own: every step uses it for every size.
     """
-    longest = F.array_max(F.transform(sizes, lambda d: d["size"])).cast("double")
     most = F.lit(float(max_repeats))
 
     def newton(state: Column, _: Column) -> Column:
@@ -80,12 +80,15 @@ def multiplier(sizes: Column, target: Column, max_repeats: int) -> Column:
             low, high = F.when(over, state["low"]).otherwise(state["at"]), F.when(over, state["at"]).otherwise(state["high"])
             ahead = state["at"] - F.try_divide(total["words"] - target, total["slope"])
             inside = (ahead > low) & (ahead < high)
-            return F.struct(F.when(inside, ahead).otherwise((low + high) / 2).alias("at"), low.alias("low"), high.alias("high"))
+            met = F.abs(total["words"] - target) < 0.5
+            at = F.when(met, state["at"]).when(inside, ahead).otherwise((low + high) / 2)
+            return F.struct(at.alias("at"), low.alias("low"), high.alias("high"), met.alias("met"))
 
-        return F.aggregate(sizes, nothing, add, move)
+        # Once the target is met to the word, the steps that are left cost nothing.
+        return F.when(state["met"], state).otherwise(F.aggregate(sizes, nothing, add, move))
 
     # At the ends even one word alone is repeated as often as allowed, or hardly taken.
-    start = F.struct(F.lit(0.0).alias("at"), (longest * -50).alias("low"), (longest * max_repeats).alias("high"))
+    start = F.struct(F.lit(0.0).alias("at"), (longest * -50).alias("low"), (longest * max_repeats).alias("high"), F.lit(False).alias("met"))
     return F.aggregate(F.sequence(F.lit(1), F.lit(NEWTON_STEPS)), start, newton, lambda state: state["at"] / longest)
 
 
@@ -125,11 +128,13 @@ def copies(
     histogram = rows.groupBy("source", "size").agg(F.count("*").alias("same_size"))
     # One row per distinct size: as many as the longest text has words, at most.
     worded = F.when(F.col("size") > 0, F.struct("size", F.col("same_size").alias("n")))
-    counted = histogram.groupBy(F.col("source").alias("counted")).agg(F.sort_array(F.collect_list(worded)).alias("sizes"))
+    counted = histogram.groupBy(F.col("source").alias("counted")).agg(
+        F.sort_array(F.collect_list(worded)).alias("sizes"), F.max("size").cast("double").alias("longest")
+    )
     targets = source_targets(rows.select("source", "size"), weights, max_repeats)
     rates = targets.join(counted, F.col("source").eqNullSafe(F.col("counted"))).select(
         F.col("source").alias("of"), "source_size", "target",
-        F.when(F.size("sizes") > 0, multiplier(F.col("sizes"), F.col("target"), max_repeats)).otherwise(0.0).alias("multiplier"),
+        F.when(F.size("sizes") > 0, multiplier(F.col("sizes"), F.col("longest"), F.col("target"), max_repeats)).otherwise(0.0).alias("multiplier"),
     )
     larger = Window.partitionBy("of").orderBy(F.desc("of_size")).rowsBetween(Window.unboundedPreceding, -1)
     rate = F.least(F.exp(F.col("multiplier") * F.col("size")), F.lit(float(max_repeats)))
