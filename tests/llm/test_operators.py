@@ -240,10 +240,29 @@ def test_short_and_unspaced_lines_meet_all_similar_ones(spark):
 def test_line_fingerprints(spark):
     plain = [" ".join(f"w{i}" for i in range(n)) for n in (5, 300)]
     rows = spark.createDataFrame([(i, i, p) for i, p in enumerate(plain)], "line long, occurrence long, plain string")
-    for r in lines.fingerprints(rows).collect():
-        hashes = [xxhash.xxh64_intdigest(w, 42) for w in plain[r["line"]].split()]
-        bits = sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
-        assert r["print"] & (2**64 - 1) == bits
+    expected = set()
+    for line, text in enumerate(plain):
+        for start in range(0, len(text.split()), lines.PIECE):
+            hashes = [xxhash.xxh64_intdigest(w, 42) for w in text.split()[start : start + lines.PIECE]]
+            expected.add((line, sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))))
+    found = lines.fingerprints(rows).collect()
+    assert len(found) == 4 and {(r["line"], r["print"] & (2**64 - 1)) for r in found} == expected
+
+
+def test_parts_of_lines_decide_as_whole_lines_do(spark):
+    rng = np.random.default_rng(11)
+    pairs = []
+    for size in (0, 1, 4, 5, 20, 200, 3000):
+        for share in (0.0, 0.1, 0.19, 0.21, 0.4):
+            one = rng.choice(list("abcdé"), size)
+            two = [c for c in one for _ in range(rng.choice([1, 0, 2], p=[1 - share, share / 2, share / 2]))]
+            pairs.append((2 * len(pairs), 2 * len(pairs) + 1, "".join(one), "".join(two)))
+    texts = spark.createDataFrame([(line, text) for a, b, x, y in pairs for line, text in ((a, x), (b, y))], "line long, plain string")
+    found = lines._similar(spark.createDataFrame([p[:2] for p in pairs], "a long, b long"), texts, 0.8).collect()
+    plain = spark.createDataFrame(pairs, "a long, b long, x string, y string").selectExpr(
+        "a", "levenshtein(x, y) <= int(0.2D * greatest(length(x), length(y)) + 1e-9D) as alike"
+    )
+    assert {r["a"]: r["alike"] for r in found} == {r["a"]: r["alike"] for r in plain.collect()}
 
 
 def test_one_more_shard_only_takes_rows(corpus):
