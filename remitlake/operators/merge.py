@@ -67,24 +67,3 @@ def upsert_metrics(target: DataFrame, updates: DataFrame) -> DataFrame:
     """Mart rows: the update where one exists for (day, currency), else the target row."""
     kept = target.join(updates.select(*METRICS_KEY), METRICS_KEY, "left_anti")
     return kept.select(*GLOBAL_METRICS_COLUMNS).unionByName(updates.select(*GLOBAL_METRICS_COLUMNS))
-
-
-def changed_rows(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Rows of ``after`` that are not identical to a row of ``before``."""
-    # Staging columns are never null, so a plain equi-join on every column is exact.
-    return after.join(before, after.columns, "left_anti")
-
-
-def changed_transaction_days(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Days holding a changed operation, before or after: (day)."""
-    changed = changed_rows(before, after)
-    new_days = changed.select(F.to_date("transaction_dt").alias("day"))
-    old_days = before.join(changed.select(*TRANSACTION_KEY), TRANSACTION_KEY, "left_semi").select(
-        F.to_date("transaction_dt").alias("day")
-    )
-    return new_days.unionByName(old_days).distinct()
-
-
-def changed_rate_days(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Days of rate keys that are new or whose row differs: (day)."""
-    return changed_rows(before, after).select(F.to_date("date_update").alias("day")).distinct()

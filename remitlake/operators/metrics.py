@@ -16,10 +16,6 @@ from pyspark.sql import functions as F
 from remitlake.schemas import GLOBAL_METRICS_COLUMNS
 
 
-def tx_day(df: DataFrame) -> DataFrame:
-    return df.withColumn("day", F.to_date("transaction_dt"))
-
-
 def account_daily_counts(tx: DataFrame) -> DataFrame:
     """Operations per sender, transaction day and currency (all statuses)."""
     return (

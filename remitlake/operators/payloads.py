@@ -153,8 +153,3 @@ def validate_rates(messages: DataFrame) -> DataFrame:
         .where(F.size("reasons") > 0)
         .select("object_id", "sent_dttm", "reasons")
     )
-
-
-def staged_rows(extracted: DataFrame, columns: list[str]) -> DataFrame:
-    """Reorder extracted rows into the staging table's column order."""
-    return extracted.select(*columns)

@@ -9,7 +9,6 @@ each key wins, so no status is overwritten by an older one.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from remitlake.operators.envelopes import dedup_messages, landable, parse_envelopes
 from remitlake.operators.merge import (
@@ -65,7 +64,3 @@ def current_rates(staged_rates: DataFrame, landed: DataFrame, records: DataFrame
     """One row per (date_update, pair): the quote with the greatest (sent_dttm, object_id)."""
     candidates = staged_rates.select(*STAGED_RATE_COLUMNS).unionByName(message_rates(landed, records))
     return latest_per_key(candidates, RATE_KEY, RATE_ORDER)
-
-
-def with_day(df: DataFrame, ts: str = "transaction_dt") -> DataFrame:
-    return df.withColumn("day", F.to_date(ts))
