@@ -265,6 +265,23 @@ def test_parts_of_lines_decide_as_whole_lines_do(spark):
     assert {r["a"]: r["alike"] for r in found} == {r["a"]: r["alike"] for r in plain.collect()}
 
 
+def test_lines_with_one_common_passage_are_not_compared_in_pairs(spark, word, monkeypatch):
+    # Made-up lines: unlike beginnings before one passage, and near copies of the first 20 lines.
+    passage = " ".join(word() for _ in range(40))
+    plain = [" ".join(word() for _ in range(18)) + " " + passage for _ in range(400)]
+    near = [text[:30] + "##" + text[32:] for text in plain[:20]]
+    counts, compare = [], lines._similar
+
+    def counted(pairs, *others):
+        counts.append(pairs.distinct().count())
+        return compare(pairs, *others)
+
+    monkeypatch.setattr(lines, "_similar", counted)
+    docs = spark.createDataFrame(list(enumerate(plain + near)), "doc_id long, text string")
+    kept = {r["doc_id"] for r in lines.deduplicate(docs).collect()}
+    assert not kept & set(range(400, 420)) and sum(counts) < 20 * len(plain)
+
+
 def test_one_more_shard_only_takes_rows(corpus):
     rows = sharding.assign_shards(corpus, 4).collect()
     assert len(rows) == corpus.count()
