@@ -19,7 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from remitlake.llm.common import saved, tabled
+from remitlake.llm.common import saved
+from remitlake.session import tabled
 
 #: Components are compared as whole multiples of one over this, which makes scores exact.
 SCALE = 256

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from remitlake.functions.parsing import canonical_uuid, strict_int, strict_long, wall_clock
+from remitlake.functions.parsing import canonical_uuid, one_row, strict_int, strict_long, wall_clock
 from remitlake.operators.payloads import TEXT_LIMITS
 from remitlake.schemas import STAGED_TRANSACTION_COLUMNS, TRANSACTION_FIELDS
 
@@ -27,35 +27,41 @@ def _trimmed(name: str):
 
 
 def _file_parsers() -> dict:
-    t = {n: _trimmed(n) for n in TRANSACTION_FIELDS}
+    """The typed fields of a line, from its trimmed ones."""
 
     def text(n):
-        return F.when((F.char_length(t[n]) > 0) & (F.char_length(t[n]) <= TEXT_LIMITS[n]), t[n])
+        return F.when((F.char_length(n) > 0) & (F.char_length(n) <= TEXT_LIMITS[n]), F.col(n))
 
-    return t, {
-        "operation_id": canonical_uuid(t["operation_id"]),
-        "account_number_from": strict_long(t["account_number_from"]),
-        "account_number_to": strict_long(t["account_number_to"]),
-        "currency_code": strict_int(t["currency_code"]),
+    return {
+        "operation_id": canonical_uuid(F.col("operation_id")),
+        "account_number_from": strict_long(F.col("account_number_from")),
+        "account_number_to": strict_long(F.col("account_number_to")),
+        "currency_code": strict_int(F.col("currency_code")),
         "country": text("country"),
         "status": text("status"),
         "transaction_type": text("transaction_type"),
-        "amount": strict_long(t["amount"]),
-        "transaction_dt": wall_clock(t["transaction_dt"]),
+        "amount": strict_long(F.col("amount")),
+        "transaction_dt": wall_clock(F.col("transaction_dt")),
     }
 
 
 def typed_file_lines(lines: DataFrame) -> DataFrame:
-    """File lines with the nine typed fields and sorted ``reasons`` (empty when valid)."""
-    raw, typed = _file_parsers()
+    """File lines with the nine typed fields and sorted ``reasons`` (empty when valid).
+
+    Each field is trimmed and typed once; the reasons are told from the results.  Lines
+    that were typed before, and stored since, stay as they are.
+    """
+    if "reasons" in lines.columns:
+        return lines
+    trimmed = lines.select(*FILE_META, one_row(F.struct(*[_trimmed(n).alias(n) for n in TRANSACTION_FIELDS])))
+    missing = F.array(*[F.coalesce(F.char_length(n) == 0, F.lit(True)) for n in TRANSACTION_FIELDS])
+    typed = F.struct(*[value.alias(n) for n, value in _file_parsers().items()], missing.alias("_missing"))
     checks = [
-        F.when(raw[n].isNull() | (F.char_length(raw[n]) == 0), F.lit(f"missing_{n}")).when(
-            typed[n].isNull(), F.lit(f"bad_{n}")
-        )
-        for n in TRANSACTION_FIELDS
+        F.when(F.col("_missing")[i], F.lit(f"missing_{n}")).when(F.col(n).isNull(), F.lit(f"bad_{n}"))
+        for i, n in enumerate(TRANSACTION_FIELDS)
     ]
-    return lines.select(
-        *[typed[n].alias(n) for n in TRANSACTION_FIELDS],
+    return trimmed.select(*FILE_META, one_row(typed)).select(
+        *TRANSACTION_FIELDS,
         *FILE_META,
         F.array_sort(F.array_compact(F.array(*checks))).alias("reasons"),
     )

@@ -4,8 +4,9 @@ import datetime as dt
 from collections import defaultdict
 
 from remitlake import queries
+from remitlake.operators.files import file_rejects, ingest_file_exports, typed_file_lines
 from remitlake.operators.metrics import global_metrics
-from remitlake.operators.payloads import validate_rates
+from remitlake.operators.payloads import TRANSACTION, extract_transactions, of_type, transaction_fields, validate_rates, validate_transactions
 from remitlake.plans import company, daily
 from remitlake.plans.daily import Warehouse
 from remitlake.sources.files import csv_records
@@ -85,3 +86,13 @@ def test_rejected_rates_are_quarantined_too(spark, sf01, scratch):
     kept = {r["object_id"] for r in spark.read.parquet(f"{scratch}/quarantine/messages").collect()}
     rates = {r["object_id"] for r in validate_rates(t.landed_messages).collect()}
     assert rates and rates <= kept
+
+
+def test_rows_typed_before_are_not_parsed_again(spark, sf01):
+    t = Tables(spark, sf01)
+    typed = transaction_fields(of_type(t.landed_messages, TRANSACTION)).drop("payload")
+    for read in (extract_transactions, validate_transactions):
+        assert rows_of(read(typed)) == rows_of(read(t.landed_messages))
+    lines = typed_file_lines(t.file_transactions.dropDuplicates(["file_name", "line_no"]))
+    for read in (ingest_file_exports, file_rejects):
+        assert rows_of(read(lines)) == rows_of(read(t.file_transactions))
