@@ -282,6 +282,17 @@ def test_lines_with_one_common_passage_are_not_compared_in_pairs(spark, word, mo
     assert not kept & set(range(400, 420)) and sum(counts) < 20 * len(plain)
 
 
+@pytest.mark.parametrize("most", [2**15, lines.MOST_BITS])
+def test_only_wanted_texts_are_shuffled(spark, monkeypatch, most):
+    monkeypatch.setattr(lines, "MOST_BITS", most)
+    every = spark.range(20000).select(F.xxhash64("id").alias("line"), F.col("id").cast("string").alias("plain"))
+    wanted = every.where("plain % 50 = 0").select("line")
+    passed = lines.likely(every, wanted)
+    assert wanted.count() <= passed.count() < 0.2 * every.count()
+    found = lines.texts_of(every.unionByName(every), wanted)
+    assert sorted(int(r["plain"]) for r in found.collect()) == list(range(0, 20000, 50))
+
+
 def test_one_more_shard_only_takes_rows(corpus):
     rows = sharding.assign_shards(corpus, 4).collect()
     assert len(rows) == corpus.count()
