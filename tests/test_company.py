@@ -1,6 +1,7 @@
 """Statements, flows, cohorts and the company's turnover keep their sums."""
 
 import datetime as dt
+import json
 from collections import defaultdict
 
 from remitlake import queries
@@ -9,6 +10,7 @@ from remitlake.operators.metrics import global_metrics
 from remitlake.operators.payloads import TRANSACTION, extract_transactions, of_type, transaction_fields, validate_rates, validate_transactions
 from remitlake.plans import company, daily
 from remitlake.plans.daily import Warehouse
+from remitlake.schemas import ENVELOPE, FILE_TRANSACTION
 from remitlake.sources.files import csv_records
 from remitlake.sources.tables import Tables
 from tests.helpers import rows_of
@@ -88,11 +90,21 @@ def test_rejected_rates_are_quarantined_too(spark, sf01, scratch):
     assert rates and rates <= kept
 
 
-def test_rows_typed_before_are_not_parsed_again(spark, sf01):
-    t = Tables(spark, sf01)
-    typed = transaction_fields(of_type(t.landed_messages, TRANSACTION)).drop("payload")
+def test_rows_typed_before_are_not_parsed_again(spark):
+    # Made-up operations: one valid, one with a bad amount and no country.
+    good = {
+        "operation_id": "0" * 32, "account_number_from": "1", "account_number_to": "2", "currency_code": "840", "country": "usa",
+        "status": "done", "transaction_type": "c2b", "amount": "5", "transaction_dt": "2025-03-01 10:00:00",
+    }
+    bad = {**good, "amount": "5.5", "country": None}
+    sent = dt.datetime(2025, 3, 1, 12)
+    messages = spark.createDataFrame([(str(i), TRANSACTION, sent, json.dumps(p)) for i, p in enumerate((good, bad))], ENVELOPE)
+    typed = transaction_fields(of_type(messages, TRANSACTION)).drop("payload")
     for read in (extract_transactions, validate_transactions):
-        assert rows_of(read(typed)) == rows_of(read(t.landed_messages))
-    lines = typed_file_lines(t.file_transactions.dropDuplicates(["file_name", "line_no"]))
+        assert len(rows_of(read(messages))) == 1 and rows_of(read(typed)) == rows_of(read(messages))
+
+    rows = [{**p, "exported_at": sent, "file_name": "a.csv", "line_no": i} for i, p in enumerate((good, bad))]
+    lines = spark.createDataFrame(rows, FILE_TRANSACTION)
     for read in (ingest_file_exports, file_rejects):
-        assert rows_of(read(lines)) == rows_of(read(t.file_transactions))
+        assert len(rows_of(read(lines))) == 1 and rows_of(read(typed_file_lines(lines))) == rows_of(read(lines))
+    assert file_rejects(lines).first()["reasons"] == ["bad_amount", "missing_country"]
