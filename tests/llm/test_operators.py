@@ -282,6 +282,24 @@ def test_lines_with_one_common_passage_are_not_compared_in_pairs(spark, word, mo
     assert not kept & set(range(400, 420)) and sum(counts) < 20 * len(plain)
 
 
+def test_no_join_multiplies_lines_with_one_common_passage(spark, word):
+    # Made-up lines: unlike beginnings before one passage.
+    passage = " ".join(word() for _ in range(40))
+    plain = [" ".join(word() for _ in range(18)) + " " + passage for _ in range(300)]
+    docs = spark.createDataFrame(list(enumerate(plain)), "doc_id long, text string")
+    made, join = [], type(docs).join
+
+    def counted(left, right, *how):
+        joined = join(left, right, *how)
+        made.append(joined.count())
+        return joined
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(type(docs), "join", counted)
+        lines.similar_lines(docs)
+    assert max(made) < 20 * len(plain)
+
+
 @pytest.mark.parametrize("most", [2**15, lines.MOST_BITS])
 def test_only_wanted_texts_are_shuffled(spark, monkeypatch, most):
     monkeypatch.setattr(lines, "MOST_BITS", most)
